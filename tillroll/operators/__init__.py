@@ -1 +1 @@
-"""Reconciliation operators: each takes and returns a line-level DataFrame."""
+"""DataFrame operators of the reconciliation: each takes and returns a working ledger."""
