@@ -68,13 +68,13 @@ def with_lookahead(df: DataFrame, values: list[str], prefix: str = "next_", pref
 
 
 def with_next_line_context(work: DataFrame) -> DataFrame:
-    """Add ``ext = qty * amount`` and the next two lines' rsd, qty, type and ext.
+    """Add ``ext = qty * amount`` and the next two lines' rsd, qty, type, ext and position.
 
     rsd, qty, amount and type never change during reconciliation, and every
     rule scope selects whole receipts, so this is computed once for all rules.
     """
     with_ext = work.withColumn("ext", F.col("qty") * F.col("amount"))
-    return with_lookahead(with_ext, ["rsd", "qty", "type", "ext"])
+    return with_lookahead(with_ext, ["rsd", "qty", "type", "ext", "item_order"])
 
 
 def next_line_context(work: DataFrame) -> DataFrame:

@@ -101,11 +101,18 @@ def item_discounts(discounts: DataFrame) -> DataFrame:
     )
 
 
-def apply_description_discounts(work: DataFrame, coupon_banner: str = FOOD_LION) -> DataFrame:
-    """Add each matched item's discount to its total unless the result is negative."""
+def apply_description_discounts(
+    work: DataFrame, base: DataFrame | None = None, coupon_banner: str = FOOD_LION
+) -> DataFrame:
+    """Add each matched item's discount to its total unless the result is negative.
+
+    Discounts are computed from ``base`` (default ``work``): the loaded lines
+    before any adjustment, without the lookahead columns.
+    """
     keyed = keyed_lines(work)
-    d = item_discounts(description_discounts(keyed, coupon_banner))
-    looked = with_keyed_lookup(keyed, d, "key", ["d"], prefix="_fl_")
+    keyed_base = keyed if base is None else keyed_lines(base)
+    d = item_discounts(description_discounts(keyed_base, coupon_banner))
+    looked = with_keyed_lookup(keyed, d, "key", ["d"], prefix="_fl_", source=keyed_base)
     matched = (F.col("type") == "Item") & F.col("_fl_d").isNotNull()
     g = F.col("gross_total")
     new = g + F.col("_fl_d")

@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 SEGMENT_KEYS = ["receipt_id", "seg"]
 
 
-def with_receipt_totals(work: DataFrame, sums: dict[str, Column]) -> DataFrame:
+def with_receipt_totals(work: DataFrame, sums: dict[str, Column], source: DataFrame | None = None) -> DataFrame:
     """Add one column per entry: the sum of the expression over the line's receipt.
 
+    The sums are taken over ``source`` (default ``work``), a narrower plan of
+    the same lines, so the side branch does not repeat ``work``'s lineage.
     Sums ignore NULLs and are NULL when every value is NULL.
     """
-    partial = work.groupBy(*SEGMENT_KEYS).agg(*[F.sum(e).alias(n) for n, e in sums.items()])
+    src = work if source is None else source
+    partial = src.groupBy(*SEGMENT_KEYS).agg(*[F.sum(e).alias(n) for n, e in sums.items()])
     per_receipt = partial.groupBy("receipt_id").agg(*[F.sum(n).alias(n) for n in sums])
     back = partial.select(*SEGMENT_KEYS).join(per_receipt, "receipt_id")
     return work.join(back, SEGMENT_KEYS, "left")
@@ -33,14 +36,17 @@ def with_keyed_lookup(
     key: str,
     values: list[str],
     prefix: str = "",
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``prefix + v`` for each value: ``keyed``'s value for (receipt_id, the line's ``key``).
 
     ``keyed`` has one row per ``(receipt_id, key)``. Each segment receives a
     map of only the keys its own lines carry, so the map is bounded by the
-    segment size. Lines whose key has no row get NULL.
+    segment size. Lines whose key has no row get NULL. The segment keys are
+    read from ``source`` (default ``work``), a narrower plan of the same lines.
     """
-    seg_keys = work.filter(F.col(key).isNotNull()).select(*SEGMENT_KEYS, key).distinct()
+    src = work if source is None else source
+    seg_keys = src.filter(F.col(key).isNotNull()).select(*SEGMENT_KEYS, key).distinct()
     maps = (
         seg_keys.join(keyed.select("receipt_id", key, *values), ["receipt_id", key])
         .groupBy(*SEGMENT_KEYS)

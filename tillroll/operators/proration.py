@@ -44,15 +44,22 @@ def in_scope(retailer: str = RETAILER, first: dt.date = FIRST_DAY, last: dt.date
     )
 
 
-def with_basket_totals(work: DataFrame, texts: list[str] = BASKET_COUPON_TEXTS, **scope) -> DataFrame:
-    """Add ``_cvs_c`` and ``_cvs_t`` (coupon and item totals, 0 when none) to scope receipts' lines."""
+def with_basket_totals(
+    work: DataFrame, texts: list[str] = BASKET_COUPON_TEXTS, source: DataFrame | None = None, **scope
+) -> DataFrame:
+    """Add ``_cvs_c`` and ``_cvs_t`` (coupon and item totals, 0 when none) to scope receipts' lines.
+
+    Totals are summed over ``source`` (default ``work``): the same lines with
+    the same totals, in a plan without the lookahead columns.
+    """
     s = in_scope(**scope)
     scoped = work.withColumn("_cvs_scope", s)
+    src = None if source is None else source.filter(s)
     coupon = F.when(
-        F.col("_cvs_scope") & (F.col("type") == "Coupon") & F.col("rsd").isin(texts), F.col("gross_total")
+        s & (F.col("type") == "Coupon") & F.col("rsd").isin(texts), F.col("gross_total")
     )
-    item = F.when(F.col("_cvs_scope") & (F.col("type") == "Item"), F.col("gross_total"))
-    out = with_receipt_totals(scoped, {"_cvs_c": coupon, "_cvs_t": item})
+    item = F.when(s & (F.col("type") == "Item"), F.col("gross_total"))
+    out = with_receipt_totals(scoped, {"_cvs_c": coupon, "_cvs_t": item}, source=src)
     return out.withColumns(
         {"_cvs_c": F.coalesce("_cvs_c", F.lit(0.0)), "_cvs_t": F.coalesce("_cvs_t", F.lit(0.0))}
     )
@@ -75,9 +82,11 @@ def basket_coupon_totals(work: DataFrame, texts: list[str] = BASKET_COUPON_TEXTS
     )
 
 
-def prorate_basket_coupons(work: DataFrame, texts: list[str] = BASKET_COUPON_TEXTS, **scope) -> DataFrame:
+def prorate_basket_coupons(
+    work: DataFrame, texts: list[str] = BASKET_COUPON_TEXTS, source: DataFrame | None = None, **scope
+) -> DataFrame:
     """Give each item of a scope receipt its rounded share of the basket coupons."""
-    t = with_basket_totals(work, texts, **scope)
+    t = with_basket_totals(work, texts, source, **scope)
     hit = (
         F.col("_cvs_scope") & (F.col("_cvs_c") != 0) & (F.col("_cvs_t") != 0) & (F.col("type") == "Item")
     )

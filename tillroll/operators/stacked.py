@@ -108,15 +108,30 @@ def unit_discounts(netted: DataFrame) -> DataFrame:
     )
 
 
-def net_stacked_coupons(work: DataFrame, banners: tuple[str, ...] = BANNERS) -> DataFrame:
+def coupon_unit_discounts(lines: DataFrame, banners: tuple[str, ...] = BANNERS) -> DataFrame:
+    """:func:`unit_discounts` without lookahead.
+
+    Only item lines are ever netted, so a coupon line's ``net1`` is its own
+    ``qty * amount``, and item lines contribute only their quantity.
+    """
+    scoped = lines.filter(in_scope(banners)).withColumn("net1", F.col("qty") * F.col("amount"))
+    return unit_discounts(scoped)
+
+
+def net_stacked_coupons(
+    work: DataFrame, base: DataFrame | None = None, banners: tuple[str, ...] = BANNERS
+) -> DataFrame:
     """Write the netted totals of in-scope positioned lines back to the ledger.
 
-    ``work`` carries the receipt facts and two lines of lookahead.
+    ``work`` carries the receipt facts and two lines of lookahead; the
+    per-description discounts are computed from ``base`` (default ``work``),
+    the loaded lines without lookahead.
     """
+    src = work if base is None else base
     scoped = work.withColumn("_st_lines", in_scope(banners))
     netted = with_stack_and_net(scoped).withColumn("_st_scope", F.col("_st_lines") & F.col("item_order").isNotNull())
-    discounts = unit_discounts(netted.filter(F.col("_st_lines")))
-    looked = with_keyed_lookup(netted, discounts, "rsd", ["discount"], prefix="_st_")
+    discounts = coupon_unit_discounts(src, banners)
+    looked = with_keyed_lookup(netted, discounts, "rsd", ["discount"], prefix="_st_", source=src)
     c = F.col
     scope = c("_st_scope")
     item = scope & F.coalesce(c("type") == "Item", F.lit(False))

@@ -61,30 +61,40 @@ def fill_defaults(work: DataFrame) -> DataFrame:
     )
 
 
-def prepared(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    """Working ledger with receipt facts and next-line context, and the quarantine report."""
-    work, report = ledger_lines(
+def prepared(inputs: Inputs) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(context, base, quarantine report).
+
+    ``base`` is the loaded working ledger with receipt facts; ``context`` adds
+    the next-line columns. Side tables (discounts, totals) are computed from
+    ``base`` so that the lookahead windows run once, on the main line.
+    """
+    base, report = ledger_lines(
         inputs.lines, inputs.receipt_banners, inputs.receipt_stores, inputs.banners, inputs.tags
     )
-    return with_next_line_context(work), report
+    return with_next_line_context(base), base, report
 
 
 def _snapshot(work: DataFrame, name: str) -> DataFrame:
     return work.withColumn(name, F.struct(*[F.col(c) for c in _TRACED]))
 
 
-def reconcile_work(ctx: DataFrame, final_rules: Sequence[Rule] = FINAL_RULES, trace: bool = False) -> DataFrame:
+def reconcile_work(
+    ctx: DataFrame, base: DataFrame, final_rules: Sequence[Rule] = FINAL_RULES, trace: bool = False
+) -> DataFrame:
     """Apply every step to a prepared working ledger.
 
+    The CVS totals read the line totals after the first two steps; they are
+    summed over those two steps replayed on ``base``, which needs no lookahead.
     With ``trace``, the state of the four adjusted columns is kept after each
     step as ``_trace_<n>`` structs (``_trace_0`` is the loaded state).
     """
+    before_cvs = reprice_tagged(apply_description_discounts(base, base)).drop("_fl_hit", "_tg_hit")
     steps = [
-        apply_description_discounts,
+        lambda w: apply_description_discounts(w, base),
         reprice_tagged,
-        prorate_basket_coupons,
+        lambda w: prorate_basket_coupons(w, source=before_cvs),
         lambda w: net_adjacent_coupons(w, [PUBLIX]),
-        net_stacked_coupons,
+        lambda w: net_stacked_coupons(w, base),
         fill_defaults,
         lambda w: net_adjacent_coupons(w, list(final_rules)),
     ]
@@ -98,14 +108,14 @@ def reconcile_work(ctx: DataFrame, final_rules: Sequence[Rule] = FINAL_RULES, tr
 
 def reconcile(inputs: Inputs, final_rules: Sequence[Rule] = FINAL_RULES) -> DataFrame:
     """The final ledger: 20 typed columns, one row per line of a receipt not quarantined."""
-    ctx, _ = prepared(inputs)
-    return to_ledger(reconcile_work(ctx, final_rules))
+    ctx, base, _ = prepared(inputs)
+    return to_ledger(reconcile_work(ctx, base, final_rules))
 
 
 def adjustment_trace(inputs: Inputs, final_rules: Sequence[Rule] = FINAL_RULES) -> DataFrame:
     """One row per line and step that changed any adjusted column (NULL-safe compare)."""
-    ctx, _ = prepared(inputs)
-    work = reconcile_work(ctx, final_rules, trace=True)
+    ctx, base, _ = prepared(inputs)
+    work = reconcile_work(ctx, base, final_rules, trace=True)
     final_name = F.coalesce(*[F.when(scope_of(r), F.lit(r.name)) for r in final_rules])
     names = [F.lit(n) for n, _ in STEP_NAMES] + [final_name]
     seqs = [s for _, s in STEP_NAMES] + [FINAL_STAGE]
@@ -142,6 +152,6 @@ def reconcile_region(
 ) -> None:
     """Read a region, reconcile it and replace the ledger and quarantine tables under ``output``."""
     inputs = read_inputs(spark, region, shared)
-    ctx, report = prepared(inputs)
-    write_ledger(to_ledger(reconcile_work(ctx, final_rules)), f"{output.rstrip('/')}/ledger")
+    ctx, base, report = prepared(inputs)
+    write_ledger(to_ledger(reconcile_work(ctx, base, final_rules)), f"{output.rstrip('/')}/ledger")
     write_quarantine(report, f"{output.rstrip('/')}/quarantine")
