@@ -1,47 +1,78 @@
-"""Text tests used by the coupon rules, as built-in Spark column expressions."""
+"""Text tests used by the coupon rules, written as Spark SQL expression text.
 
-from __future__ import annotations
+Rules are assembled as SQL text and parsed once with ``F.expr``: a catalogue
+of rules then costs one call into the JVM instead of hundreds, and the result
+is the same built-in expression tree Catalyst would build from Column calls.
+Every helper takes and returns SQL expression text.
+"""
 
-from functools import reduce
+from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def any_of(conditions: list[Column]) -> Column:
-    return reduce(lambda a, b: a | b, conditions)
+def sql_str(value: str) -> str:
+    """A SQL string literal for ``value`` (backslashes and quotes escaped)."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def any_of(conditions: list[str]) -> str:
+    return "(" + " OR ".join(f"({c})" for c in conditions) + ")"
 
 
-def all_of(conditions: list[Column]) -> Column:
-    return reduce(lambda a, b: a & b, conditions)
+def all_of(conditions: list[str]) -> str:
+    return "(" + " AND ".join(f"({c})" for c in conditions) + ")"
 
 
-def squeeze(s: Column) -> Column:
+def lower(s: str) -> str:
+    return f"lower({s})"
+
+
+def squeeze(s: str) -> str:
     """Remove every space (U+0020 only; tabs and other blanks stay)."""
-    return F.replace(s, F.lit(" "), F.lit(""))
+    return f"replace({s}, ' ', '')"
 
 
-def description_key(s: Column) -> Column:
+def description_key(s: str) -> str:
     """Lower-cased description with spaces removed, the containment match key."""
-    return squeeze(F.lower(s))
+    return squeeze(lower(s))
+
 
+def is_in(s: str, values: list[str]) -> str:
+    return f"({s} IN ({', '.join(sql_str(v) for v in values)}))"
 
-def starts_any(s: Column, prefixes: list[str]) -> Column:
-    return any_of([s.startswith(p) for p in prefixes])
 
+def starts_any(s: str, prefixes: list[str]) -> str:
+    return any_of([f"startswith({s}, {sql_str(p)})" for p in prefixes])
 
-def ends_any(s: Column, suffixes: list[str]) -> Column:
-    return any_of([s.endswith(p) for p in suffixes])
 
+def ends_any(s: str, suffixes: list[str]) -> str:
+    return any_of([f"endswith({s}, {sql_str(p)})" for p in suffixes])
 
-def starts_any_ci(s: Column, prefixes: list[str]) -> Column:
-    return starts_any(F.lower(s), [p.lower() for p in prefixes])
 
+def starts_any_ci(s: str, prefixes: list[str]) -> str:
+    return starts_any(lower(s), [p.lower() for p in prefixes])
 
-def ends_any_ci(s: Column, suffixes: list[str]) -> Column:
-    return ends_any(F.lower(s), [p.lower() for p in suffixes])
 
+def ends_any_ci(s: str, suffixes: list[str]) -> str:
+    return ends_any(lower(s), [p.lower() for p in suffixes])
 
-def same_prefix(a: Column, b: Column, n: int) -> Column:
+
+def contains_ci(s: str, infix: str) -> str:
+    return f"contains({lower(s)}, {sql_str(infix.lower())})"
+
+
+def same_prefix(a: str, b: str, n: int) -> str:
     """First n characters agree (all of a shorter string)."""
-    return F.left(a, F.lit(n)) == F.left(b, F.lit(n))
+    return f"(left({a}, {int(n)}) = left({b}, {int(n)}))"
+
+
+def matches_whole(s: str, pattern: str) -> str:
+    """Java regular expression test; anchor the pattern to match the whole text."""
+    return f"({s} RLIKE {sql_str(pattern)})"
+
+
+def col(sql: str) -> Column:
+    """Parse SQL expression text into a Column."""
+    return F.expr(sql)

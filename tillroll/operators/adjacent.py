@@ -10,9 +10,9 @@ coupon's ``qty * amount`` to ``g``, sets the flag and labels the line
 ``LINE_ITEM_ORDER``; a miss in scope clears the flag to false and the label to
 NULL. Lines out of scope, and lines without a position, are left as they are.
 
-Rules are data: a :class:`Rule` holds the scope and a text condition built
-from column expressions, so a catalogue of rules becomes one boolean ``hit``
-column and one simultaneous ``withColumns`` over the whole ledger.
+Rules are data: a :class:`Rule` holds the scope and a text condition written
+as SQL expression text, so a catalogue of rules becomes one boolean ``hit``
+expression and one simultaneous projection over the whole ledger.
 """
 
 from __future__ import annotations
@@ -26,9 +26,15 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.functions.text import (
     any_of,
+    all_of,
+    contains_ci,
     ends_any,
     ends_any_ci,
+    is_in,
+    lower,
+    matches_whole,
     same_prefix,
+    sql_str,
     squeeze,
     starts_any,
     starts_any_ci,
@@ -48,8 +54,10 @@ class Rule:
     ``banners`` or ``retailer`` choose the receipts. ``medium_from`` is
     ``"store"`` (the store record's medium) or ``"cleansed"`` (the cleansed
     receipt header's). ``line_kind`` is ``"item"`` (type is Item),
-    ``"not_coupon"`` (type is not Coupon) or None (no test). ``match`` builds
-    the rule's own text condition from the line columns.
+    ``"not_coupon"`` (type is not Coupon) or None (no test). ``match`` returns
+    the rule's own text condition as SQL expression text over the line
+    columns (``rsd``, ``qty``, ``gross_total``) and the next line's
+    (``next_rsd``, ``next_qty``, ``next_ext``).
     """
 
     name: str
@@ -59,54 +67,50 @@ class Rule:
     medium_from: str = "store"
     line_kind: str | None = "item"
     same_qty: bool = False
-    match: Callable[[], Column] | None = field(default=None, compare=False)
+    match: Callable[[], str] | None = field(default=None, compare=False)
 
 
-def _c(name: str) -> Column:
-    return F.col(name)
-
-
-def scope_of(rule: Rule) -> Column:
-    """Boolean column: the line's receipt is in the rule's scope (never NULL)."""
+def scope_sql(rule: Rule) -> str:
+    """SQL: the line's receipt is in the rule's scope (never NULL)."""
     if rule.retailer is not None:
-        owner = _c("retailer_id") == F.lit(rule.retailer)
+        owner = f"retailer_id = {sql_str(rule.retailer)}"
     else:
-        owner = _c("banner").isin(list(rule.banners))
-    medium = _c("medium") if rule.medium_from == "cleansed" else _c("store_medium")
-    cond = _c("banner_known") & owner & (medium == F.lit(PAPER))
+        owner = is_in("banner", list(rule.banners))
+    medium = "medium" if rule.medium_from == "cleansed" else "store_medium"
+    parts = ["banner_known", owner, f"{medium} = {sql_str(PAPER)}"]
     if rule.state == FULL:
-        cond = cond & (_c("detailed_state") == F.lit(COMPLETE_STATE))
+        parts.append(f"detailed_state = {sql_str(COMPLETE_STATE)}")
     elif rule.state == PARTIAL:
-        cond = cond & (_c("detailed_state") != F.lit(COMPLETE_STATE))
-    return F.coalesce(cond, F.lit(False))
+        parts.append(f"detailed_state != {sql_str(COMPLETE_STATE)}")
+    return f"coalesce({all_of(parts)}, false)"
 
 
-def hit_of(rule: Rule) -> Column:
-    """Boolean column: the next line is a coupon this rule nets (never NULL)."""
-    parts = [
-        _c("next_type") == F.lit("Coupon"),
-        F.abs(_c("next_ext")) <= _c("gross_total"),
-    ]
+def hit_sql(rule: Rule) -> str:
+    """SQL: the next line is a coupon this rule nets (never NULL)."""
+    parts = ["next_type = 'Coupon'", "abs(next_ext) <= gross_total"]
     if rule.line_kind == "item":
-        parts.append(_c("type") == F.lit("Item"))
+        parts.append("type = 'Item'")
     elif rule.line_kind == "not_coupon":
-        parts.append(_c("type") != F.lit("Coupon"))
+        parts.append("type != 'Coupon'")
     if rule.same_qty:
-        parts.append(_c("qty") == _c("next_qty"))
+        parts.append("qty = next_qty")
     if rule.match is not None:
         parts.append(rule.match())
-    cond = parts[0]
-    for p in parts[1:]:
-        cond = cond & p
-    return F.coalesce(cond, F.lit(False))
+    return f"coalesce({all_of(parts)}, false)"
 
 
-# --- Text conditions of the catalogue. Each reads the line (rsd) and the
-# --- line after it (next_rsd); case-sensitive unless a *_ci helper is used.
+def scope_of(rule: Rule) -> Column:
+    return F.expr(scope_sql(rule))
 
-def _nr() -> Column:
-    return _c("next_rsd")
 
+def hit_of(rule: Rule) -> Column:
+    return F.expr(hit_sql(rule))
+
+
+# --- Text conditions of the catalogue, as SQL over the line (rsd) and the
+# --- line after it (next_rsd); case-sensitive unless a *_ci helper is used.
+
+NR = "next_rsd"
 
 # Publix: accepted spellings of the promotion coupon text.
 PUBLIX_PROMO_TEXTS = [
@@ -156,91 +160,87 @@ SEVEN_ELEVEN_PROMO_PREFIXES = ["PRM", "prm", "Prm"]
 SEVEN_ELEVEN_PROMO_INFIX = " prm "
 
 
-def _publix() -> Column:
-    return _nr().isin(PUBLIX_PROMO_TEXTS)
-
-
-def _shoprite_partial() -> Column:
-    e = F.levenshtein(_c("rsd"), _nr())
-    return ((e < SHOPRITE_NEAR_DISTANCE) & (_c("qty") == _c("next_qty"))) | (
-        (e < SHOPRITE_FAR_DISTANCE) & starts_any(_nr(), SHOPRITE_PREFIXES)
-    )
+def _publix() -> str:
+    return is_in(NR, PUBLIX_PROMO_TEXTS)
 
 
-def _harris_teeter() -> Column:
+def _shoprite_partial() -> str:
+    e = f"levenshtein(rsd, {NR})"
     return any_of([
-        starts_any(_nr(), HARRIS_TEETER_PREFIXES),
-        _nr() == _c("rsd"),
-        _c("rsd").endswith(HARRIS_TEETER_LINE_SUFFIX),
+        f"{e} < {SHOPRITE_NEAR_DISTANCE} AND qty = next_qty",
+        f"{e} < {SHOPRITE_FAR_DISTANCE} AND {starts_any(NR, SHOPRITE_PREFIXES)}",
     ])
 
 
-def _winn_dixie() -> Column:
+def _harris_teeter() -> str:
     return any_of([
-        starts_any(_nr(), WINN_DIXIE_PREFIXES),
-        _nr() == _c("rsd"),
-        same_prefix(_c("rsd"), _nr(), 3),
+        starts_any(NR, HARRIS_TEETER_PREFIXES),
+        f"{NR} = rsd",
+        f"endswith(rsd, {sql_str(HARRIS_TEETER_LINE_SUFFIX)})",
     ])
 
 
-def _giant_eagle() -> Column:
+def _winn_dixie() -> str:
+    return any_of([starts_any(NR, WINN_DIXIE_PREFIXES), f"{NR} = rsd", same_prefix("rsd", NR, 3)])
+
+
+def _giant_eagle() -> str:
     return any_of([
-        starts_any(_nr(), GIANT_EAGLE_PREFIXES),
-        _nr() == _c("rsd"),
-        same_prefix(_c("rsd"), _nr(), 3),
-        _nr().startswith(GIANT_EAGLE_FREE_PREFIX) & (F.abs(_c("next_ext")) == _c("gross_total")),
+        starts_any(NR, GIANT_EAGLE_PREFIXES),
+        f"{NR} = rsd",
+        same_prefix("rsd", NR, 3),
+        f"startswith({NR}, {sql_str(GIANT_EAGLE_FREE_PREFIX)}) AND abs(next_ext) = gross_total",
     ])
 
 
-def _rite_aid() -> Column:
-    return F.left(_nr(), F.lit(6)).isin(RITE_AID_HEADS)
+def _rite_aid() -> str:
+    return is_in(f"left({NR}, 6)", RITE_AID_HEADS)
 
 
-def _kroger_partial() -> Column:
-    return starts_any_ci(_nr(), KROGER_PREFIXES) | starts_any_ci(squeeze(_nr()), KROGER_SQUEEZED_PREFIXES)
+def _kroger_partial() -> str:
+    return any_of([starts_any_ci(NR, KROGER_PREFIXES), starts_any_ci(squeeze(NR), KROGER_SQUEEZED_PREFIXES)])
 
 
-def _weis_partial() -> Column:
+def _weis_partial() -> str:
     return any_of([
-        starts_any_ci(_nr(), WEIS_PREFIXES),
-        ends_any_ci(_nr(), WEIS_SUFFIXES),
-        _nr() == _c("rsd"),
-        same_prefix(_c("rsd"), _nr(), 3),
+        starts_any_ci(NR, WEIS_PREFIXES),
+        ends_any_ci(NR, WEIS_SUFFIXES),
+        f"{NR} = rsd",
+        same_prefix("rsd", NR, 3),
     ])
 
 
-def _walgreens_partial() -> Column:
-    return ends_any_ci(_nr(), WALGREENS_SUFFIXES)
+def _walgreens_partial() -> str:
+    return ends_any_ci(NR, WALGREENS_SUFFIXES)
 
 
-def _meijer_partial() -> Column:
-    lower_next = F.lower(_nr())
+def _meijer_partial() -> str:
     return any_of([
-        ends_any(lower_next, MEIJER_SUFFIXES),
-        starts_any(lower_next, MEIJER_PREFIXES),
-        same_prefix(lower_next, F.lower(_c("rsd")), MEIJER_SHARED_PREFIX),
-        squeeze(_nr()).startswith("="),
-        _nr().rlike(MEIJER_PERCENT_PATTERN),
+        ends_any_ci(NR, MEIJER_SUFFIXES),
+        starts_any_ci(NR, MEIJER_PREFIXES),
+        same_prefix(lower(NR), lower("rsd"), MEIJER_SHARED_PREFIX),
+        f"startswith({squeeze(NR)}, '=')",
+        matches_whole(NR, MEIJER_PERCENT_PATTERN),
     ])
 
 
-def _bjs_partial() -> Column:
-    return starts_any_ci(_nr(), BJS_PREFIXES)
+def _bjs_partial() -> str:
+    return starts_any_ci(NR, BJS_PREFIXES)
 
 
-def _frys_partial() -> Column:
-    return starts_any_ci(_nr(), FRYS_PREFIXES)
+def _frys_partial() -> str:
+    return starts_any_ci(NR, FRYS_PREFIXES)
 
 
-def _tops_partial() -> Column:
-    return starts_any_ci(_nr(), TOPS_PREFIXES) | ends_any_ci(_nr(), TOPS_SUFFIXES)
+def _tops_partial() -> str:
+    return any_of([starts_any_ci(NR, TOPS_PREFIXES), ends_any_ci(NR, TOPS_SUFFIXES)])
 
 
-def _seven_eleven() -> Column:
+def _seven_eleven() -> str:
     return any_of([
-        ~starts_any(_nr(), SEVEN_ELEVEN_MFR_PREFIXES),
-        starts_any(_nr(), SEVEN_ELEVEN_PROMO_PREFIXES),
-        F.lower(_nr()).contains(SEVEN_ELEVEN_PROMO_INFIX),
+        f"NOT {starts_any(NR, SEVEN_ELEVEN_MFR_PREFIXES)}",
+        starts_any(NR, SEVEN_ELEVEN_PROMO_PREFIXES),
+        contains_ci(NR, SEVEN_ELEVEN_PROMO_INFIX),
     ])
 
 
@@ -288,51 +288,57 @@ def rule_named(name: str) -> Rule:
     raise KeyError(name)
 
 
-def fused_columns(rules: Sequence[Rule]) -> tuple[Column, Column]:
-    """(in_scope, hit) for a group of rules, hit counted only inside a rule's own scope."""
-    scopes = [scope_of(r) for r in rules]
-    in_scope = any_of(scopes)
-    hit = any_of([s & hit_of(r) for s, r in zip(scopes, rules)])
+def fused_sql(rules: Sequence[Rule]) -> tuple[str, str]:
+    """SQL (in_scope, hit) for a group of rules; a hit counts only inside its own rule's scope."""
+    in_scope = any_of([scope_sql(r) for r in rules])
+    hit = any_of([f"{scope_sql(r)} AND {hit_sql(r)}" for r in rules])
     return in_scope, hit
 
 
+def fused_columns(rules: Sequence[Rule]) -> tuple[Column, Column]:
+    in_scope, hit = fused_sql(rules)
+    return F.expr(in_scope), F.expr(hit)
+
+
 def net_adjacent_coupons(work: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Apply a group of rules whose scopes do not overlap, as one simultaneous update.
 
     ``work`` must carry the receipt facts and the next-line columns of
-    :func:`tillroll.operators.context.with_next_line_context`.
+    :func:`tillroll.operators.context.with_next_line_context`. The hit is
+    computed first and every column is assigned from the values before the
+    update, so the flag is never tested against the new total.
     """
-    in_scope, hit = fused_columns(rules)
-    work = work.withColumns({"_adj_scope": in_scope & F.col("item_order").isNotNull(), "_adj_hit": hit})
-    scope = F.col("_adj_scope")
-    h = F.col("_adj_hit")
-    return work.withColumns(
-        {
-            "gross_total": F.when(scope & h, F.col("gross_total") + F.col("next_ext")).otherwise(
-                F.col("gross_total")
-            ),
-            "is_promo_adj": F.when(scope, h).otherwise(F.col("is_promo_adj")),
-            "promo_adj_type": F.when(scope, F.when(h, F.lit(schemas.LINE_ITEM_ORDER))).otherwise(
-                F.col("promo_adj_type")
-            ),
-        }
-    ).drop("_adj_scope", "_adj_hit")
+    in_scope, hit = fused_sql(rules)
+    label = sql_str(schemas.LINE_ITEM_ORDER)
+    return work.selectExpr(
+        "*", f"({in_scope}) AND item_order IS NOT NULL AS _adj_scope", f"{hit} AS _adj_hit"
+    ).selectExpr(
+        *[c for c in work.columns if c not in ("gross_total", "is_promo_adj", "promo_adj_type")],
+        "CASE WHEN _adj_scope AND _adj_hit THEN gross_total + next_ext ELSE gross_total END AS gross_total",
+        "CASE WHEN _adj_scope THEN _adj_hit ELSE is_promo_adj END AS is_promo_adj",
+        f"CASE WHEN _adj_scope THEN (CASE WHEN _adj_hit THEN {label} END) ELSE promo_adj_type END AS promo_adj_type",
+    )
 
 
 def rule_result(work: DataFrame, rule: Rule) -> DataFrame:
     """The rule's own view: its in-scope positioned lines after applying it alone."""
-    scoped = work.filter(scope_of(rule) & F.col("item_order").isNotNull())
+    scoped = work.filter(f"{scope_sql(rule)} AND item_order IS NOT NULL")
     return net_adjacent_coupons(scoped, [rule]).select(
         "receipt_id", "item_order", "gross_total", "is_promo_adj", "promo_adj_type"
     )
 
 
+def scope_names_sql(rules: Sequence[Rule], extra: Callable[[Rule], str] | None = None) -> str:
+    """SQL: sorted array of the names of the rules whose scope holds the line."""
+    entries = [
+        f"CASE WHEN {scope_sql(r)}{' AND ' + extra(r) if extra else ''} THEN {sql_str(r.name)} END"
+        for r in sorted(rules, key=lambda r: r.name)
+    ]
+    return f"array_compact(array({', '.join(entries)}))"
+
+
 def scope_overlaps(work: DataFrame, rules: Sequence[Rule] = ALL_RULES) -> DataFrame:
     """Lines that fall inside two or more rules' scopes, with those rules' names."""
-    names = F.array_compact(
-        F.array(*[F.when(scope_of(r), F.lit(r.name)) for r in sorted(rules, key=lambda r: r.name)])
-    )
-    return (
-        work.select("receipt_id", "item_order", names.alias("rules"))
-        .filter(F.size("rules") >= 2)
+    return work.selectExpr("receipt_id", "item_order", f"{scope_names_sql(rules)} AS rules").filter(
+        "size(rules) >= 2"
     )

@@ -29,8 +29,8 @@ GRAM = 3
 
 def keyed_lines(work: DataFrame) -> DataFrame:
     """Lines with ``key``; NULL or empty keys become NULL."""
-    k = description_key(F.col("rsd"))
-    return work.withColumn("key", F.when(F.trim(k, F.lit(" ")) != "", k))
+    k = description_key("rsd")
+    return work.withColumn("key", F.expr(f"CASE WHEN trim({k}) != '' THEN {k} END"))
 
 
 def _grams(key: Column, size: int = GRAM) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.functions.money import floor_at_zero, round2, safe_divide
-from tillroll.functions.text import ends_any_ci, starts_any_ci
+from tillroll.functions.text import all_of, any_of, ends_any_ci, is_in, sql_str, starts_any_ci
 from tillroll.operators.keyed import with_keyed_lookup
 
 BANNERS = ("stop_and_shop", "giant_martins", "giant")
@@ -38,47 +38,44 @@ NET_SUFFIXES = ["disc"]
 
 
 def in_scope(banners: tuple[str, ...] = BANNERS) -> Column:
-    return F.coalesce(
-        F.col("banner_known")
-        & F.col("banner").isin(list(banners))
-        & (F.col("store_medium") == PAPER)
-        & (F.col("detailed_state") != COMPLETE_STATE),
-        F.lit(False),
-    )
+    cond = all_of([
+        "banner_known",
+        is_in("banner", list(banners)),
+        f"store_medium = {sql_str(PAPER)}",
+        f"detailed_state != {sql_str(COMPLETE_STATE)}",
+    ])
+    return F.expr(f"coalesce({cond}, false)")
 
 
-def _head(rsd: Column) -> Column:
-    return starts_any_ci(rsd, STACK_HEAD_PREFIXES) | ends_any_ci(rsd, STACK_HEAD_SUFFIXES)
+def _head(rsd: str) -> str:
+    return any_of([starts_any_ci(rsd, STACK_HEAD_PREFIXES), ends_any_ci(rsd, STACK_HEAD_SUFFIXES)])
 
 
-def _tail(rsd: Column) -> Column:
-    return starts_any_ci(rsd, STACK_TAIL_PREFIXES) | ends_any_ci(rsd, STACK_TAIL_SUFFIXES)
+def _tail(rsd: str) -> str:
+    return any_of([starts_any_ci(rsd, STACK_TAIL_PREFIXES), ends_any_ci(rsd, STACK_TAIL_SUFFIXES)])
 
 
-def _stack(type_: Column, ext: Column, rsd: Column, n_type: Column, n_qty: Column, n_ext: Column,
-           n_rsd: Column) -> Column:
-    stacks = (type_ == "Coupon") & (n_type == "Coupon") & (n_qty == 1) & _head(rsd) & _tail(n_rsd)
-    return F.when(stacks, ext + n_ext).otherwise(ext)
+def _stack(p: str, n: str) -> str:
+    """SQL: stack of the line with prefix ``p`` and the line after it (prefix ``n``)."""
+    stacks = all_of([
+        f"{p}type = 'Coupon'", f"{n}type = 'Coupon'", f"{n}qty = 1", _head(f"{p}rsd"), _tail(f"{n}rsd"),
+    ])
+    return f"CASE WHEN {stacks} THEN {p}ext + {n}ext ELSE {p}ext END"
 
 
 def with_stack_and_net(ctx: DataFrame) -> DataFrame:
     """Add ``stack``, ``next_stack`` and ``net1`` to lines with two lines of lookahead."""
-    c = F.col
-    stack = _stack(c("type"), c("ext"), c("rsd"), c("next_type"), c("next_qty"), c("next_ext"), c("next_rsd"))
-    next_stack = _stack(c("next_type"), c("next_ext"), c("next_rsd"), c("next2_type"), c("next2_qty"),
-                        c("next2_ext"), c("next2_rsd"))
-    nets = (
-        (c("type") == "Item")
-        & (c("next_type") == "Coupon")
-        & (starts_any_ci(c("next_rsd"), NET_PREFIXES) | ends_any_ci(c("next_rsd"), NET_SUFFIXES))
+    nets = all_of([
+        "type = 'Item'",
+        "next_type = 'Coupon'",
+        any_of([starts_any_ci("next_rsd", NET_PREFIXES), ends_any_ci("next_rsd", NET_SUFFIXES)]),
+    ])
+    net1 = (
+        f"CASE WHEN {nets} THEN (CASE WHEN abs(next_stack) <= ext THEN ext + next_stack "
+        "WHEN abs(next_ext) <= ext THEN ext + next_ext ELSE ext END) ELSE ext END"
     )
-    net1 = F.when(
-        nets,
-        F.when(F.abs(c("next_stack")) <= c("ext"), c("ext") + c("next_stack"))
-        .when(F.abs(c("next_ext")) <= c("ext"), c("ext") + c("next_ext"))
-        .otherwise(c("ext")),
-    ).otherwise(c("ext"))
-    return ctx.withColumns({"stack": stack, "next_stack": next_stack}).withColumn("net1", net1)
+    return ctx.selectExpr("*", f"{_stack('', 'next_')} AS stack", f"{_stack('next_', 'next2_')} AS next_stack") \
+        .selectExpr("*", f"{net1} AS net1")
 
 
 def unit_discounts(netted: DataFrame) -> DataFrame:

@@ -11,7 +11,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators import adjacent, description, proration, stacked, tagged
-from tillroll.operators.adjacent import ALL_RULES, FINAL_RULES, hit_of, rule_named, rule_result, scope_of
+from tillroll.functions.text import sql_str
+from tillroll.operators.adjacent import (
+    ALL_RULES,
+    FINAL_RULES,
+    hit_sql,
+    rule_named,
+    rule_result,
+    scope_names_sql,
+    scope_sql,
+)
 from tillroll.operators.ledger import ledger_lines, to_ledger, with_segment
 from tillroll.plans.reconcile import adjustment_trace, prepared, reconcile
 from tillroll.sources.inputs import read_inputs, read_table
@@ -264,43 +273,28 @@ def rule_scope_overlaps(spark: SparkSession, region: str) -> DataFrame:
 def rule_coverage(spark: SparkSession, region: str) -> DataFrame:
     """In-scope lines, hits and coupon value moved per rule, in one pass over the ledger."""
     ctx = _ctx(spark, region)
-    positioned = F.col("item_order").isNotNull()
     aggs = []
     for r in ALL_RULES:
-        s = scope_of(r) & positioned
-        h = s & hit_of(r)
-        aggs += [
-            F.count(F.when(s, F.lit(1))).alias(f"{r.name}__s"),
-            F.count(F.when(h, F.lit(1))).alias(f"{r.name}__h"),
-            F.coalesce(F.sum(F.when(h, F.col("next_ext"))), F.lit(0.0)).alias(f"{r.name}__v"),
-        ]
-    wide = ctx.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(r.name).alias("rule"),
-                F.col(f"{r.name}__s").alias("in_scope"),
-                F.col(f"{r.name}__h").alias("hits"),
-                F.col(f"{r.name}__v").alias("netted_value"),
-            )
-            for r in ALL_RULES
-        ]
-    )
-    return wide.select(F.explode(rows).alias("r")).select("r.*")
+        s = f"({scope_sql(r)}) AND item_order IS NOT NULL"
+        h = f"{s} AND {hit_sql(r)}"
+        aggs.append(
+            f"named_struct('rule', {sql_str(r.name)}, "
+            f"'in_scope', count(CASE WHEN {s} THEN 1 END), "
+            f"'hits', count(CASE WHEN {h} THEN 1 END), "
+            f"'netted_value', coalesce(sum(CASE WHEN {h} THEN next_ext END), 0D))"
+        )
+    wide = ctx.agg(F.expr(f"array({', '.join(aggs)})").alias("rows"))
+    return wide.select(F.explode("rows").alias("r")).select("r.*")
 
 
 def unmatched_rule_coupons(spark: SparkSession, region: str) -> DataFrame:
     """In-scope coupon lines that the line above did not net, per rule."""
     ctx = _ctx(spark, region)
-    names_in = F.array_compact(F.array(*[F.when(scope_of(r), F.lit(r.name)) for r in ALL_RULES]))
-    names_hit = F.array_compact(
-        F.array(*[F.when(scope_of(r) & hit_of(r), F.lit(r.name)) for r in ALL_RULES])
-    )
-    coupons = ctx.filter(F.col("type") == "Coupon").select(
-        F.explode(names_in).alias("rule"), "receipt_id", "item_order", "rsd", "ext"
+    coupons = ctx.filter(F.col("type") == "Coupon").selectExpr(
+        f"explode({scope_names_sql(ALL_RULES)}) AS rule", "receipt_id", "item_order", "rsd", "ext"
     )
-    netted = ctx.filter(F.col("item_order").isNotNull() & F.col("next_item_order").isNotNull()).select(
-        F.explode(names_hit).alias("rule"), "receipt_id", F.col("next_item_order").alias("item_order")
+    netted = ctx.filter(F.col("item_order").isNotNull() & F.col("next_item_order").isNotNull()).selectExpr(
+        f"explode({scope_names_sql(ALL_RULES, hit_sql)}) AS rule", "receipt_id", "next_item_order AS item_order"
     )
     # A NULL-position coupon is never the line after a hit: positions sort NULL last.
     return coupons.join(netted, ["rule", "receipt_id", "item_order"], "left_anti")

@@ -121,7 +121,7 @@ def printed_total_mismatch(spark: SparkSession, region: str) -> DataFrame:
 
 def delay_days(extracted_at, transaction_dt):
     """Whole days from midnight UTC of the purchase date to the extraction, rounded down."""
-    seconds = F.unix_timestamp(extracted_at) - F.unix_timestamp(F.to_timestamp(transaction_dt))
+    seconds = F.unix_seconds(extracted_at) - F.unix_date(transaction_dt).cast("long") * F.lit(86400)
     return F.floor(seconds / F.lit(86400)).cast("long")
 
 
@@ -223,7 +223,7 @@ def shoprite_edit_distance_profile(spark: SparkSession, region: str) -> DataFram
     return pairs.groupBy(F.levenshtein("rsd", "next_rsd").alias("distance")).agg(
         F.count(F.lit(1)).alias("pairs"),
         F.count(F.when(F.col("qty") == F.col("next_qty"), F.lit(1))).alias("same_qty"),
-        F.count(F.when(starts_any(F.col("next_rsd"), SHOPRITE_PREFIXES), F.lit(1))).alias("sc_pc_prefix"),
+        F.count(F.when(F.expr(starts_any("next_rsd", SHOPRITE_PREFIXES)), F.lit(1))).alias("sc_pc_prefix"),
     )
 
 

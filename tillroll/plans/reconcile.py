@@ -28,13 +28,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.operators.adjacent import FINAL_RULES, PUBLIX, Rule, net_adjacent_coupons, scope_of
+from tillroll.functions.text import sql_str
+from tillroll.operators.adjacent import FINAL_RULES, PUBLIX, Rule, net_adjacent_coupons, scope_sql
 from tillroll.operators.context import with_next_line_context
 from tillroll.operators.description import apply_description_discounts
 from tillroll.operators.ledger import ledger_lines, to_ledger
 from tillroll.operators.proration import prorate_basket_coupons
 from tillroll.operators.stacked import net_stacked_coupons
 from tillroll.operators.tagged import reprice_tagged
+from tillroll.sources.checkpoints import materialize
 from tillroll.sources.inputs import Inputs, read_inputs
 from tillroll.sources.sinks import write_ledger, write_quarantine
 
@@ -61,16 +63,20 @@ def fill_defaults(work: DataFrame) -> DataFrame:
     )
 
 
-def prepared(inputs: Inputs) -> tuple[DataFrame, DataFrame, DataFrame]:
+def prepared(inputs: Inputs, checkpoint: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(context, base, quarantine report).
 
     ``base`` is the loaded working ledger with receipt facts; ``context`` adds
     the next-line columns. Side tables (discounts, totals) are computed from
-    ``base`` so that the lookahead windows run once, on the main line.
+    ``base`` so that the lookahead windows run once, on the main line. With
+    ``checkpoint``, ``base`` is checkpointed once in the shared checkpoint
+    folder, since every step reads it.
     """
     base, report = ledger_lines(
         inputs.lines, inputs.receipt_banners, inputs.receipt_stores, inputs.banners, inputs.tags
     )
+    if checkpoint:
+        base = materialize(base)
     return with_next_line_context(base), base, report
 
 
@@ -78,27 +84,26 @@ def _snapshot(work: DataFrame, name: str) -> DataFrame:
     return work.withColumn(name, F.struct(*[F.col(c) for c in _TRACED]))
 
 
-def reconcile_work(
-    ctx: DataFrame, base: DataFrame, final_rules: Sequence[Rule] = FINAL_RULES, trace: bool = False
-) -> DataFrame:
-    """Apply every step to a prepared working ledger.
+def reconcile_work(base: DataFrame, final_rules: Sequence[Rule] = FINAL_RULES, trace: bool = False) -> DataFrame:
+    """Apply every step to the loaded working ledger ``base``.
 
-    The CVS totals read the line totals after the first two steps; they are
-    summed over those two steps replayed on ``base``, which needs no lookahead.
-    With ``trace``, the state of the four adjusted columns is kept after each
-    step as ``_trace_<n>`` structs (``_trace_0`` is the loaded state).
+    The first three steps need no lookahead, so they run before it; the
+    next-line columns are then added once for the adjacent and stacked rules
+    (``rsd``, ``qty``, ``amount`` and ``type`` never change, so the context is
+    the same at every step). With ``trace``, the state of the four adjusted
+    columns is kept after each step as ``_trace_<n>`` structs (``_trace_0`` is
+    the loaded state).
     """
-    before_cvs = reprice_tagged(apply_description_discounts(base, base)).drop("_fl_hit", "_tg_hit")
     steps = [
         lambda w: apply_description_discounts(w, base),
         reprice_tagged,
-        lambda w: prorate_basket_coupons(w, source=before_cvs),
-        lambda w: net_adjacent_coupons(w, [PUBLIX]),
+        prorate_basket_coupons,
+        lambda w: net_adjacent_coupons(with_next_line_context(w), [PUBLIX]),
         lambda w: net_stacked_coupons(w, base),
         fill_defaults,
         lambda w: net_adjacent_coupons(w, list(final_rules)),
     ]
-    work = _snapshot(ctx, "_trace_0") if trace else ctx
+    work = _snapshot(base, "_trace_0") if trace else base
     for i, step in enumerate(steps, start=1):
         work = step(work)
         if trace:
@@ -108,15 +113,17 @@ def reconcile_work(
 
 def reconcile(inputs: Inputs, final_rules: Sequence[Rule] = FINAL_RULES) -> DataFrame:
     """The final ledger: 20 typed columns, one row per line of a receipt not quarantined."""
-    ctx, base, _ = prepared(inputs)
-    return to_ledger(reconcile_work(ctx, base, final_rules))
+    _, base, _ = prepared(inputs)
+    return to_ledger(reconcile_work(base, final_rules))
 
 
 def adjustment_trace(inputs: Inputs, final_rules: Sequence[Rule] = FINAL_RULES) -> DataFrame:
     """One row per line and step that changed any adjusted column (NULL-safe compare)."""
-    ctx, base, _ = prepared(inputs)
-    work = reconcile_work(ctx, base, final_rules, trace=True)
-    final_name = F.coalesce(*[F.when(scope_of(r), F.lit(r.name)) for r in final_rules])
+    _, base, _ = prepared(inputs)
+    work = reconcile_work(base, final_rules, trace=True)
+    final_name = F.expr(
+        "coalesce(" + ", ".join(f"CASE WHEN {scope_sql(r)} THEN {sql_str(r.name)} END" for r in final_rules) + ")"
+    )
     names = [F.lit(n) for n, _ in STEP_NAMES] + [final_name]
     seqs = [s for _, s in STEP_NAMES] + [FINAL_STAGE]
     entries = []
@@ -152,6 +159,6 @@ def reconcile_region(
 ) -> None:
     """Read a region, reconcile it and replace the ledger and quarantine tables under ``output``."""
     inputs = read_inputs(spark, region, shared)
-    ctx, base, report = prepared(inputs)
-    write_ledger(to_ledger(reconcile_work(ctx, base, final_rules)), f"{output.rstrip('/')}/ledger")
+    _, base, report = prepared(inputs)
+    write_ledger(to_ledger(reconcile_work(base, final_rules)), f"{output.rstrip('/')}/ledger")
     write_quarantine(report, f"{output.rstrip('/')}/quarantine")
