@@ -33,23 +33,19 @@ def keyed_lines(work: DataFrame) -> DataFrame:
     return work.withColumn("key", F.expr(f"CASE WHEN trim({k}) != '' THEN {k} END"))
 
 
-def _grams(key: Column, size: int = GRAM) -> Column:
-    """Every substring of ``key`` of 1..size characters."""
-    n = F.length(key)
+def _grams(key: str, size: int = GRAM) -> Column:
+    """Every substring of the SQL text ``key`` of 1..size characters."""
     per_len = [
-        F.transform(
-            F.sequence(F.lit(1), F.greatest(n - F.lit(L - 1), F.lit(1))),
-            lambda i, L=L: F.substring(key, i, L),
-        )
+        f"transform(sequence(1, greatest(char_length({key}) - {L - 1}, 1)), i -> substring({key}, i, {L}))"
         for L in range(1, size + 1)
     ]
-    return F.array_distinct(F.flatten(F.array(*per_len)))
+    return F.expr(f"array_distinct(flatten(array({', '.join(per_len)})))")
 
 
 def _contained_pairs(inner: DataFrame, outer: DataFrame, inner_key: str, outer_key: str) -> DataFrame:
     """(receipt_id, inner_key, outer_key) where outer's key contains inner's."""
     probe = inner.select("receipt_id", inner_key, F.left(F.col(inner_key), F.lit(GRAM)).alias("gram"))
-    index = outer.select("receipt_id", outer_key, F.explode(_grams(F.col(outer_key))).alias("gram"))
+    index = outer.select("receipt_id", outer_key, F.explode(_grams(outer_key)).alias("gram"))
     return (
         probe.join(index, ["receipt_id", "gram"])
         .filter(F.col(outer_key).contains(F.col(inner_key)))
