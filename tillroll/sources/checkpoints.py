@@ -11,6 +11,7 @@ an executor; the partitioning of the checkpointed plan is kept, so joins on
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,3 +45,11 @@ def materialize(df: DataFrame) -> DataFrame:
     if checkpoint_dir(df.sparkSession) is None:
         return df
     return df.checkpoint(eager=True)
+
+
+def fresh_folder(spark: SparkSession, name: str) -> str:
+    """A new, empty folder under the shared checkpoint folder, for state kept across runs."""
+    root = checkpoint_dir(spark)
+    if root is None:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
