@@ -293,11 +293,16 @@ def unmatched_rule_coupons(spark: SparkSession, region: str) -> DataFrame:
     coupons = ctx.filter(F.col("type") == "Coupon").selectExpr(
         f"explode({scope_names_sql(ALL_RULES)}) AS rule", "receipt_id", "item_order", "rsd", "ext"
     )
-    netted = ctx.filter(F.col("item_order").isNotNull() & F.col("next_item_order").isNotNull()).selectExpr(
-        f"explode({scope_names_sql(ALL_RULES, hit_sql)}) AS rule", "receipt_id", "next_item_order AS item_order"
+    netted = ctx.filter(F.col("item_order").isNotNull() & F.col("next_type").isNotNull()).selectExpr(
+        f"explode({scope_names_sql(ALL_RULES, hit_sql)}) AS rule", "receipt_id", "next_item_order"
     )
-    # A NULL-position coupon is never the line after a hit: positions sort NULL last.
-    return coupons.join(netted, ["rule", "receipt_id", "item_order"], "left_anti")
+    # The line after a hit may be the receipt's one line without a position, hence <=>.
+    cond = (
+        (coupons["rule"] == netted["rule"])
+        & (coupons["receipt_id"] == netted["receipt_id"])
+        & coupons["item_order"].eqNullSafe(netted["next_item_order"])
+    )
+    return coupons.join(netted, cond, "left_anti")
 
 
 def top_unmatched_coupon_texts(spark: SparkSession, region: str) -> DataFrame:
