@@ -65,11 +65,13 @@ def description_discounts(keyed: DataFrame, coupon_banner: str = FOOD_LION) -> D
         .groupBy("receipt_id", F.col("key").alias("coupon_key"))
         .agg(F.sum("gross_total").alias("coupon_total"))
     )
+    # Only receipts with such coupons can pair; the semi-join comes first so that
+    # adaptive execution can broadcast the (usually small) receipt list at run time.
     items = (
         keyed.filter((F.col("type") == "Item") & F.col("key").isNotNull())
+        .join(coupons.select("receipt_id").distinct(), "receipt_id", "left_semi")
         .groupBy("receipt_id", F.col("key").alias("item_key"))
         .agg(F.count(F.lit(1)).alias("item_lines"))
-        .join(coupons.select("receipt_id").distinct(), "receipt_id", "left_semi")
     )
     pairs = (
         _contained_pairs(items, coupons, "item_key", "coupon_key")
