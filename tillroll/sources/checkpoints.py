@@ -1,16 +1,14 @@
-"""Cut a plan's lineage with a reliable checkpoint in the cluster's shared folder.
-
-The reconciliation reads the loaded ledger from many branches (side tables,
-lookups, the main line). Checkpointing it once keeps later plans small and
-stops each branch from recomputing the deduplication and header joins. The
-checkpoint is written to ``spark.checkpoint.dir``, so it survives the loss of
-an executor; the partitioning of the checkpointed plan is kept, so joins on
-``(receipt_id, seg)`` still need no shuffle of the line table.
+"""Intermediate tables in the cluster's shared folder.
+
+``spark.checkpoint.dir`` names a folder that every executor can read. Tables
+that several later steps read, and loops that would otherwise grow their plan
+without end, are written there once and read back, so that they survive the
+loss of an executor. A session that names no such folder gets one inside its
+own warehouse folder, which is shared by the same rule.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,38 +16,30 @@ from pyspark.sql import DataFrame, SparkSession
 CONF = "spark.checkpoint.dir"
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder of the session, if any.
-
-    Read from ``spark.checkpoint.dir`` or the context's checkpoint folder. A
-    local-mode session without one gets a fresh folder of its own, since all
-    its executors share one machine; a cluster session without one gets None.
-    """
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder for intermediate tables; set in the session's warehouse where unset."""
     sc = spark.sparkContext
-    configured = spark.conf.get(CONF, None) or sc.getConf().get(CONF, None)
     current = sc._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get()
-    if configured:
-        sc.setCheckpointDir(configured)
-        return configured
-    if sc.master.startswith("local"):
-        path = tempfile.mkdtemp(prefix="tillroll-checkpoint-")
-        sc.setCheckpointDir(path)
-        return path
-    return None
+    folder = spark.conf.get(CONF, None) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    sc.setCheckpointDir(folder)
+    return sc._jsc.sc().getCheckpointDir().get()
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Eagerly checkpoint ``df``; without a shared folder, return it unchanged."""
-    if checkpoint_dir(df.sparkSession) is None:
-        return df
+    """Eagerly checkpoint ``df`` in the shared folder."""
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
-    """A new, empty folder under the shared checkpoint folder, for state kept across runs."""
-    root = checkpoint_dir(spark)
-    if root is None:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    """A new, empty folder under the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as compressed Parquet to a fresh shared folder and read it back."""
+    path = fresh_folder(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
