@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tillroll.llm.language import identify_languages, learn_languages
+from tillroll.llm.language import Predictor, identify_languages, learn_languages
 
 ROWS = [(i, t, lang) for i, (t, lang) in enumerate([
     ("the cat and the dog", "en"), ("the house and the tree", "en"), ("le chat et le chien", "fr"),
@@ -14,11 +14,10 @@ ROWS = [(i, t, lang) for i, (t, lang) in enumerate([
 def test_words_then_runs_then_prior(spark):
     model = learn_languages(spark.createDataFrame(ROWS, "doc_id long, text string, lang string"))
     assert sorted(model.languages) == ["en", "fr"]
-    assert model.predict("THE dog, 12 the!")[0] == "en"
-    assert model.predict("chatte jardinier")[0] == "fr"  # unseen words, known runs
-    assert model.predict("漢字")[0] in ("en", "fr") and model.predict("漢字")[1] <= 0.6
-    for nothing in (None, "", "12 34 !?_"):
-        assert model.predict(nothing) == ("und", 0.0)
+    known, unseen, foreign, *nothing = Predictor(model).predict(["THE dog, 12 the!", "chatte jardinier", "漢字", None, "", "12 34 !?_"])
+    assert known[0] == "en" and unseen[0] == "fr"  # unseen words have known runs
+    assert foreign[0] in ("en", "fr") and foreign[1] <= 0.6
+    assert nothing == [("und", 0.0)] * 3
 
 
 def test_columns_of_the_input_do_not_clash(spark):
@@ -27,7 +26,7 @@ def test_columns_of_the_input_do_not_clash(spark):
     odd = docs.withColumn("lang_pred", F.lit("x")).withColumn("score", F.lit(1))
     assert identify_languages(odd, model).columns == ["doc_id", "lang_pred", "score"]
     assert identify_languages(odd.limit(0), model).count() == 0
-    assert learn_languages(docs.limit(0)).predict("a word")[0] == "und"
+    assert Predictor(learn_languages(docs.limit(0))).predict(["a word"])[0][0] == "und"
 
 
 def test_held_out_accuracy(spark, data_dir):

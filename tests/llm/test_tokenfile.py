@@ -1,8 +1,10 @@
 """Token files: exact round trips against the tokenizer itself."""
 
+import random
+
 import numpy as np
+import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
 
 from tillroll.llm.tokenfile import STEP, Code, Encoder, code_lengths, read_token_files, write_token_files
 
@@ -12,15 +14,18 @@ ODD = [
 ]
 
 
-def direct(tokenizer_json, text):
-    t = Tokenizer.from_str(tokenizer_json)
-    t.encode_special_tokens = True
-    return t.encode(text or "", add_special_tokens=False).ids
+def direct(tokenizer, text):
+    return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
 def test_encoding_by_pieces_equals_encoding_whole_texts(tokenizer_json):
-    got = Encoder(tokenizer_json).encode(ODD)
-    assert [np.frombuffer(g, "<u4").tolist() for g in got] == [direct(tokenizer_json, t) for t in ODD]
+    rng = random.Random(2)
+    letters = "ab É×'s,.#1½ \n\t\x85\xa0\u2003\u3000\x1cñ漢🙂"
+    texts = ODD + ["".join(rng.choice(letters) for _ in range(rng.randrange(40))) for _ in range(3000)]
+    encoder = Encoder(tokenizer_json)
+    ids, counts = encoder.encode(pa.array(["x", *texts])[1:])
+    assert np.split(ids, np.cumsum(counts))[-1].tolist() == []
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts))[:-1]] == [direct(encoder.tokenizer, t) for t in texts]
 
 
 def test_code_lengths_are_optimal_and_limited():
@@ -47,9 +52,9 @@ def test_round_trip_of_odd_documents(spark, folder, tokenizer_json):
     write_token_files(docs, f"{folder}/t", tokenizer_json)
     got = read_token_files(spark, f"{folder}/t").orderBy("start").collect()
     want = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] is not None, r[1] or ""))
-    at = 0
+    at, tokenizer = 0, Encoder(tokenizer_json).tokenizer
     for g, w in zip(got, want, strict=True):
-        ids = [*direct(tokenizer_json, w[1]), 0]
+        ids = [*direct(tokenizer, w[1]), 0]
         assert (g.doc_id, g.start, g.n_tokens) == (w[0], at, len(ids))
         assert np.frombuffer(g.ids, "<u4").tolist() == ids
         at += len(ids)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BYTES = 4 << 20
+BYTES = 1 << 20
 
 
 def by_size(batches: Iterator[pa.RecordBatch], text: int, size: int = BYTES) -> Iterator[pa.RecordBatch]:

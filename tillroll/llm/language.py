@@ -13,9 +13,10 @@ never seen get its most common language with the share it had in training.
 from __future__ import annotations
 
 import re
+import uuid
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,9 @@ from tillroll.llm.batches import by_size
 UNDETERMINED = "und"
 LONGEST_RUN = 5
 TRAINING_DOCS = 10_000  # labelled documents that a model is learned from, about, chosen by a hash of their text
-KNOWN_WORDS = 50_000
+KNOWN_WORDS = 30_000
 KNOWN_RUNS = 50_000
-CACHED_WORDS = 100_000
+CACHED_WORDS = 200_000
 WORDS = re.compile(r"[^\W\d_]+")
 
 
@@ -39,40 +40,64 @@ def runs(word: str, n: int) -> list[str]:
     return [padded[i : i + n] for i in range(len(padded) - n + 1)]
 
 
-@dataclass
 class LanguageModel:
-    """``words`` and ``grams``: log frequency per language, relative to the mean over languages."""
-
-    languages: list[str]
-    prior: np.ndarray
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
-    _seen: dict[str, np.ndarray] = field(default_factory=dict, repr=False)
-
-    def word(self, word: str) -> np.ndarray:
-        """The evidence of one word."""
-        if (known := self.words.get(word)) is not None:
-            return known
-        if (known := self._seen.get(word)) is None:
-            known = np.zeros(len(self.languages))
-            for n in range(LONGEST_RUN, 0, -1):
-                if found := [self.grams[r] for r in runs(word, n) if r in self.grams]:
-                    known = np.mean(found, axis=0)
-                    break
-            if len(self._seen) >= CACHED_WORDS:
-                self._seen.clear()
-            self._seen[word] = known
-        return known
-
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The most likely language and its probability."""
-        counts = Counter(WORDS.findall((text or "").lower()))
+    """``words`` and ``grams`` number the rows of ``evidence``: log frequency per language, less the languages' mean."""
+
+    def __init__(self, languages: list[str], prior: np.ndarray, words: dict[str, int], grams: dict[str, int],
+                 evidence: np.ndarray):
+        self.key = uuid.uuid4().hex
+        self.languages, self.prior, self.words, self.grams, self.evidence = languages, prior, words, grams, evidence
+
+    def backed_off(self, words: list[str]) -> np.ndarray:
+        """Evidence of unseen words: the mean over their longest runs that are known."""
+        total = np.zeros((len(words), len(self.languages)), np.float32)
+        left = np.arange(len(words))
+        for n in range(LONGEST_RUN, 0, -1):
+            found = [runs(words[i], n) for i in left.tolist()]
+            row = np.fromiter(map(self.grams.get, chain.from_iterable(found), repeat(-1)), np.int64)
+            owner = np.repeat(left, np.fromiter(map(len, found), np.int64, len(found)))[row >= 0]
+            np.add.at(total, owner, self.evidence[row[row >= 0]])
+            times = np.bincount(owner, minlength=len(words))[left]
+            total[left[times > 0]] /= times[times > 0, None]
+            left = left[times == 0]
+        return total
+
+
+class Predictor:
+    """Applies a model; remembers unseen words."""
+
+    def __init__(self, model: LanguageModel):
+        self.model, self.rows, self.evidence = model, dict(model.words), [model.evidence[: len(model.words)]]
+
+    def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
+        """The most likely language of each text and its probability."""
+        counts = [Counter(WORDS.findall((t or "").lower())) for t in texts]
+        if len(self.rows) > len(self.model.words) + CACHED_WORDS:
+            self.__init__(self.model)
+        new = list(set().union(*counts).difference(self.rows))
+        self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new)), strict=True))
+        self.evidence = [np.concatenate([*self.evidence, self.model.backed_off(new)])]
+        return [self._decide(c) for c in counts]
+
+    def _decide(self, counts: Counter) -> tuple[str, float]:
         if not counts:
             return UNDETERMINED, 0.0
-        total = np.log(self.prior) + np.array(list(counts.values())) @ np.array([self.word(w) for w in counts])
+        rows = np.fromiter(map(self.rows.__getitem__, counts), np.int64, len(counts))
+        total = np.log(self.model.prior) + np.fromiter(counts.values(), float, len(counts)) @ self.evidence[0][rows]
         odds = np.exp(total - total.max())
         best = int(odds.argmax())
-        return self.languages[best], float(odds[best] / odds.sum())
+        return self.model.languages[best], float(odds[best] / odds.sum())
+
+
+_predictors: dict[str, Predictor] = {}
+
+
+def _predictor(model: LanguageModel) -> Predictor:
+    """One for each worker process, so that later tasks find what earlier ones remember."""
+    if model.key not in _predictors:
+        _predictors.clear()
+        _predictors[model.key] = Predictor(model)
+    return _predictors[model.key]
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,21 +141,21 @@ def learn_languages(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> Lang
            for kind, most in (("word", KNOWN_WORDS), ("run", KNOWN_RUNS))}
     rows = docs.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(1000).collect()
     if not rows:
-        return LanguageModel([UNDETERMINED], np.ones(1), {}, {})
+        return LanguageModel([UNDETERMINED], np.ones(1), {}, {}, np.zeros((0, 1), np.float32))
     languages = [r["lang"] for r in rows]
     prior = np.array([r["count"] for r in rows], float)
 
-    def evidence(found: list, group) -> dict[str, np.ndarray]:
-        """Log frequency of each gram among the grams of its group, per language."""
-        table = np.array([[r["by_lang"].get(x, 0) for x in languages] for r in found], float).reshape(-1, len(languages))
-        groups = np.array([group(r["gram"]) for r in found], int)
-        for g in set(groups.tolist()):
-            own = table[groups == g] + 0.5
-            log = np.log(own / own.sum(0))
-            table[groups == g] = log - log.mean(1, keepdims=True)
-        return dict(zip((r["gram"] for r in found), table, strict=True))
-
-    return LanguageModel(languages, prior / prior.sum(), evidence(top["word"], lambda g: 0), evidence(top["run"], len))
+    found = [*top["word"], *top["run"]]
+    table = np.array([[r["by_lang"].get(x, 0) for x in languages] for r in found], float).reshape(-1, len(languages))
+    # Frequencies are among the words, and among the runs of one length.
+    group = np.array([0] * len(top["word"]) + [len(r["gram"]) for r in top["run"]], int)
+    for g in np.unique(group):
+        own = table[group == g] + 0.5
+        log = np.log(own / own.sum(0))
+        table[group == g] = log - log.mean(1, keepdims=True)
+    number = lambda rows, first: {r["gram"]: i for i, r in enumerate(rows, first)}
+    return LanguageModel(languages, prior / prior.sum(), number(top["word"], 0), number(top["run"], len(top["word"])),
+                         table.astype(np.float32))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text",
@@ -139,7 +164,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, 0):
-            found = [model.predict(t) for t in batch[0].to_pylist()]
+            found = _predictor(model).predict(batch[0].to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [*(batch[i] for i in places), pa.array([f[0] for f in found], pa.string()),
                  pa.array([f[1] for f in found], pa.float64())],

@@ -18,11 +18,13 @@ stored each time it occurs; documents with a null id come first.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,36 +33,94 @@ from tillroll.llm.batches import by_size
 from tillroll.sources.checkpoints import staged
 
 STEP = 256  # ids between two checkpoints
-BLOCK_TOKENS = 1 << 16  # a block ends with the document that reaches this many ids
-CACHED_PIECES = 200_000  # texts between white space whose ids a task remembers
+BLOCK_TOKENS = 1 << 16  # ids in a block, about; a longer document has a block of its own
+SLICE_BYTES = 4 << 20  # texts whose pieces are looked up together
+CACHED_PIECES = 400_000  # words and marks whose ids a worker remembers
 MIN_CODE_LIMIT = 12
 
-#: Unicode's white space, as the tokenizer's split pattern has it.
-SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Where byte-level BPE always splits: before white space, of which the last blank joins the next word.
-PIECE = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+LETTER, MARK, SPACE, BLANK, WORDLIKE = 1, 2, 4, 8, 16
 
 
+def _byte_kinds() -> np.ndarray:
+    """What each byte of UTF-8 says about its character, where it says so for sure."""
+    kinds = np.zeros(256, np.uint8)
+    for c in range(33, 127):
+        kinds[c] = WORDLIKE | (LETTER if chr(c).isalpha() else 0 if chr(c).isdigit() or chr(c) == "'" else MARK)
+    kinds[9:14], kinds[32] = BLANK, SPACE
+    kinds[0xC3:0xE0] = WORDLIKE  # first bytes of characters from À on, none of them white space
+    return kinds
+
+
+KINDS = _byte_kinds()
+
+
+def piece_starts(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Where byte-level BPE always splits UTF-8 texts with these ends, as true at the first byte after each split.
+
+    Its split pattern ends a word before white space and before a mark. Of a run of
+    white space before a word it takes the last character apart, to join the word if
+    it is a space. Missing a split does no harm, as the tokenizer makes the rest.
+    """
+    kind = KINDS[data]
+    before, after = np.r_[np.uint8(0), kind[:-1]], np.r_[kind[1:], np.uint8(0)]
+    after[ends[ends > 0] - 1] = 0
+    return (
+        ((kind & (SPACE | BLANK) > 0) & (after & WORDLIKE > 0))
+        | ((kind & BLANK > 0) & (before & WORDLIKE > 0) & (before < 128) & (np.r_[np.uint8(0), data[:-1]] < 128))
+        | ((kind & WORDLIKE > 0) & (before & BLANK > 0))
+        | ((kind & MARK > 0) & (before & LETTER > 0))
+    )
+
 
 class Encoder:
-    """Encodes texts with a byte-level BPE tokenizer, each distinct piece once."""
+    """Encodes texts with a byte-level BPE tokenizer; remembers the ids of pieces it met."""
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        pieces = [PIECE.findall(t or "") for t in texts]
-        if len(self.known) > CACHED_PIECES:
-            self.known.clear()
-        new = list({p for ps in pieces for p in ps if p not in self.known})
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[piece] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, ps)) for ps in pieces]
+        self._keep({}, np.zeros(1, np.int64), np.zeros(0, np.uint32))
+
+    def _keep(self, rows: dict[bytes, int], ends: np.ndarray, ids: np.ndarray) -> None:
+        """``rows`` numbers the pieces; the ids of piece i are ``ids[ends[i]:ends[i + 1]]``."""
+        self.rows, self.ends, self.ids = rows, ends, ids
+
+    def _numbers(self, pieces: list[bytes]) -> np.ndarray:
+        """The number of each of these distinct pieces, new ones encoded first."""
+        if len(self.rows) + len(pieces) > CACHED_PIECES:
+            self._keep({}, self.ends[:1], self.ids[:0])
+        new = [p for p in pieces if p not in self.rows]
+        found = [e.ids for e in self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)]
+        ends = self.ends[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+        self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new)), strict=True))
+        self._keep(self.rows, np.concatenate([self.ends, ends]),
+                   np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)]))
+        return np.fromiter(map(self.rows.__getitem__, pieces), np.int64, len(pieces))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and how many each text has."""
+        texts = pa.concat_arrays([pc.fill_null(texts, "").cast(pa.string())])
+        _, offsets, data = texts.buffers()
+        bounds = np.frombuffer(offsets, "<i4", len(texts) + 1, 4 * texts.offset)
+        data = (data or pa.py_buffer(b""))[int(bounds[0]) : int(bounds[-1])]
+        bounds = bounds - bounds[0]
+        starts = np.r_[piece_starts(np.frombuffer(data, np.uint8), bounds), True]
+        starts[bounds] = True
+        (starts,) = np.nonzero(starts)
+        cut = pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(starts.astype("<i4")), data])
+        pieces = cut.dictionary_encode()
+        number = self._numbers(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()]
+        length = self.ends[number + 1] - self.ends[number]
+        end = np.r_[0, np.cumsum(length)]
+        ids = self.ids[np.repeat(self.ends[number] - end[:-1], length) + np.arange(end[-1])]
+        return ids, np.diff(end[np.searchsorted(starts, bounds)])
+
+
+@cache
+def _encoder(tokenizer_json: str) -> Encoder:
+    """One for each worker process, so that later tasks find what earlier ones remember."""
+    return Encoder(tokenizer_json)
 
 
 def code_lengths(counts: np.ndarray, limit: int) -> np.ndarray:
@@ -145,25 +205,20 @@ BLOCK_SCHEMA = pa.schema([
 
 def _encode(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int) -> Iterator[pa.RecordBatch]:
     """Blocks of ids of one partition; ``at`` counts the partition's ids before the block."""
-    encoder, shard, at, size = Encoder(tokenizer_json), TaskContext.get().partitionId(), 0, 0
-    end = np.array([end_id], "<u4").tobytes()
-    doc_ids: list[int | None] = []
-    parts: list[bytes] = []
-
-    def block() -> pa.RecordBatch:
-        row = {"shard": shard, "at": at, "doc_ids": doc_ids, "doc_tokens": [len(p) // 4 for p in parts]}
-        return pa.RecordBatch.from_pylist([row | {"ids": b"".join(parts)}], RAW_SCHEMA)
-
-    for batch in by_size(batches, 1):
-        for doc_id, ids in zip(batch[0].to_pylist(), encoder.encode(batch[1].to_pylist()), strict=True):
-            doc_ids.append(doc_id)
-            parts.append(ids + end)
-            size += len(parts[-1]) // 4
-            if size >= BLOCK_TOKENS:
-                yield block()
-                at, size, doc_ids, parts = at + size, 0, [], []
-    if parts:
-        yield block()
+    encoder, shard, at = _encoder(tokenizer_json), TaskContext.get().partitionId(), 0
+    for batch in by_size(batches, 1, SLICE_BYTES):
+        found, tokens = encoder.encode(batch[1])
+        ids = np.full(len(found) + len(tokens), end_id, "<u4")
+        ids[np.arange(len(found)) + np.repeat(np.arange(len(tokens)), tokens)] = found
+        bounds = np.r_[0, np.cumsum(tokens + 1)]
+        first = np.nonzero(np.diff((bounds[1:] - 1) // BLOCK_TOKENS, prepend=-1))[0]
+        rows = [
+            {"shard": shard, "at": at + int(bounds[i]), "doc_ids": batch[0][i:j], "doc_tokens": tokens[i:j] + 1,
+             "ids": ids[bounds[i] : bounds[j]].tobytes()}
+            for i, j in zip(first, [*first[1:], len(tokens)], strict=True)
+        ]
+        at += len(ids)
+        yield pa.RecordBatch.from_pylist([r | {"doc_ids": r["doc_ids"].to_pylist()} for r in rows], RAW_SCHEMA)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
