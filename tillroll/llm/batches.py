@@ -1,4 +1,4 @@
-"""Helpers for functions that read Arrow batches."""
+"""Helpers for training samples and for functions that read Arrow batches."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 BYTES = 1 << 20
 
@@ -19,3 +21,9 @@ def by_size(batches: Iterator[pa.RecordBatch], text: int, size: int = BYTES) ->
             starts = np.nonzero(np.diff(part, prepend=-1))[0]
             for start, end in zip(starts, [*starts[1:], batch.num_rows], strict=True):
                 yield batch.slice(start, end - start)
+
+
+def sample(docs: DataFrame, rows: int) -> DataFrame:
+    """About so many rows of ``docs``, all if there are fewer, chosen by a hash of their ``text``."""
+    share = min(1.0, rows / max(1, docs.count()))
+    return docs.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))) if share < 1 else docs

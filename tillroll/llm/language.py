@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import by_size
+from tillroll.llm.batches import by_size, sample
 
 UNDETERMINED = "und"
 LONGEST_RUN = 5
@@ -126,10 +126,7 @@ def learn_languages(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> Lang
     Above ``training_docs`` rows, a sample of about that size is used. The model
     keeps the most frequent words and runs, so its size is bounded too.
     """
-    docs = docs.select("text", "lang").dropna()
-    share = min(1.0, training_docs / max(1, docs.select("lang").count()))
-    if share < 1:
-        docs = docs.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    docs = sample(docs.select("text", "lang").dropna(), training_docs)
     counts = docs.mapInArrow(_count, "lang string, kind string, gram string, n long")
     by_gram = (
         counts.groupBy("kind", "gram", "lang").agg(F.sum("n").alias("n"))

@@ -12,11 +12,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontaminate, language, mixing, simhash, tokenfile
+from tillroll.llm import (
+    decontaminate, language, mixing, neighbours, pages, quality, sharding, simhash, tokenfile, toxicity,
+)
 from tillroll.sources.checkpoints import fresh_folder
 from tillroll.sources.inputs import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
+LIKELY = 0.7  # score from which a label is predicted
 
 
 def held_out(folds: int, fold: int) -> Column:
@@ -68,3 +71,36 @@ def benchmark_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (F.col("found.n_hit") > 0).alias("contaminated"),
     )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is toxic."""
+    docs = read_table(spark, sf_dir, "documents").withColumn("held_out", held_out(3, 1))
+    labelled = docs.filter("not held_out").join(read_table(spark, sf_dir, "labels").select("doc_id", "toxic"), "doc_id")
+    scores = toxicity.score_toxicity(docs, toxicity.learn_lexicon(labelled), keep=("doc_id", "held_out"))
+    return scores.withColumn("predicted", (F.col("score") >= LIKELY).cast("int"))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is of good quality."""
+    docs = read_table(spark, sf_dir, "documents").withColumn("held_out", held_out(4, 2))
+    labelled = docs.filter("not held_out").join(read_table(spark, sf_dir, "labels").select("doc_id", "quality"), "doc_id")
+    scores = quality.score_quality(docs, quality.learn_quality(labelled), keep=("doc_id", "held_out"))
+    return scores.withColumn("predicted", (F.col("score") >= LIKELY).cast("int"))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return pages.extract_main_text(read_table(spark, sf_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's place in one of 40 shards of nearly equal bytes."""
+    dealt = sharding.shard_by_bytes(read_table(spark, sf_dir, "documents"), shards=40)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return neighbours.nearest(read_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)

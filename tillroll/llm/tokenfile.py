@@ -20,7 +20,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +33,9 @@ from tillroll.sources.checkpoints import staged
 
 STEP = 256  # ids between two checkpoints
 BLOCK_TOKENS = 1 << 16  # ids in a block, about; a longer document has a block of its own
-SLICE_BYTES = 4 << 20  # texts whose pieces are looked up together
-CACHED_PIECES = 400_000  # words and marks whose ids a worker remembers
+SLICE_BYTES = 2 << 20  # texts whose pieces are looked up together
+AT_ONCE = 5_000  # pieces given to the tokenizer in one call
+CACHED_PIECES = 300_000  # words and marks whose ids a worker remembers
 MIN_CODE_LIMIT = 12
 
 LETTER, MARK, SPACE, BLANK, WORDLIKE = 1, 2, 4, 8, 16
@@ -80,23 +80,36 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self._keep({}, np.zeros(1, np.int64), np.zeros(0, np.uint32))
-
-    def _keep(self, rows: dict[bytes, int], ends: np.ndarray, ids: np.ndarray) -> None:
-        """``rows`` numbers the pieces; the ids of piece i are ``ids[ends[i]:ends[i + 1]]``."""
-        self.rows, self.ends, self.ids = rows, ends, ids
+        self.rows: dict[bytes, int] = {}  # the ids of piece number i are ids[ends[i]:ends[i + 1]]
+        self.ends, self.ids, self.met = np.zeros(1, np.int64), np.zeros(0, np.uint32), np.zeros(0, np.int32)
+
+    def _forget(self) -> None:
+        """Keep only pieces met in several slices, if that is less than half."""
+        kept = np.nonzero(self.met > 1)[0]
+        kept = kept if 2 * len(kept) < CACHED_PIECES else kept[:0]
+        names = list(self.rows)
+        length = np.diff(self.ends)[kept]
+        ends = np.r_[0, np.cumsum(length)]
+        self.ids = self.ids[np.repeat(self.ends[kept] - ends[:-1], length) + np.arange(ends[-1])]
+        self.rows, self.ends, self.met = {names[i]: n for n, i in enumerate(kept)}, ends, np.ones(len(kept), np.int32)
 
     def _numbers(self, pieces: list[bytes]) -> np.ndarray:
         """The number of each of these distinct pieces, new ones encoded first."""
-        if len(self.rows) + len(pieces) > CACHED_PIECES:
-            self._keep({}, self.ends[:1], self.ids[:0])
         new = [p for p in pieces if p not in self.rows]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)]
+        if len(self.rows) + len(new) > CACHED_PIECES:
+            self._forget()
+            new = [p for p in pieces if p not in self.rows]
+        found = []
+        for i in range(0, len(new), AT_ONCE):
+            few = [p.decode() for p in new[i : i + AT_ONCE]]
+            found += [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(few, add_special_tokens=False)]
         ends = self.ends[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
         self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new)), strict=True))
-        self._keep(self.rows, np.concatenate([self.ends, ends]),
-                   np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)]))
-        return np.fromiter(map(self.rows.__getitem__, pieces), np.int64, len(pieces))
+        self.ends, self.met = np.concatenate([self.ends, ends]), np.r_[self.met, np.zeros(len(new), np.int32)]
+        self.ids = np.concatenate([self.ids, *found])
+        numbers = np.fromiter(map(self.rows.__getitem__, pieces), np.int64, len(pieces))
+        self.met[numbers] += 1
+        return numbers
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and how many each text has."""
