@@ -45,7 +45,7 @@ def features(text: str | None) -> np.ndarray:
     data = np.frombuffer(f" {text or ''} ".encode(), np.uint8).astype(np.uint64)
     out = []
     for n in RUNS:
-        if len(data) >= n + 2:
+        if len(data) >= n:
             size = len(data) - n + 1
             out.append(sum(data[i : i + size] * POWERS[i + n] for i in range(n)))
     blank = (data == 32) | ((data >= 9) & (data <= 13))
