@@ -173,3 +173,27 @@ def to_ledger(work: DataFrame) -> DataFrame:
     return work.select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.LEDGER_SCHEMA.fields]
     )
+
+
+#: Characters that the ledger's columns hold, for the extracted columns they come from.
+LINE_LIMITS = {"rsd": 1500, "rin": 80, "gtin": 80, "type": 40, "form": 8, "uom": 8, "sold_by": 150}
+
+
+def held_back(lines: DataFrame) -> DataFrame:
+    """Lines that the ledger load quarantines or that exceed a column limit, complete and with the reason.
+
+    All lines of a quarantined receipt appear; ``clashes`` marks those that share
+    their position with a different line. Exact repeats count once.
+    """
+    lines = lines.distinct()
+    same = lines.groupBy("receipt_id", "item_order").count().filter("count > 1")
+    clashing = same.select(F.col("receipt_id").alias("_r"), F.col("item_order").alias("_o"))
+    receipts = same.select(F.col("receipt_id").alias("_q")).distinct()
+    too_long = F.array_compact(F.array(*(F.when(F.char_length(c) > n, F.lit(c)) for c, n in sorted(LINE_LIMITS.items()))))
+    return (
+        lines.join(clashing, (F.col("receipt_id") == F.col("_r")) & F.col("item_order").eqNullSafe(F.col("_o")), "left")
+        .join(receipts, F.col("receipt_id") == F.col("_q"), "left")
+        .select(*lines.columns, F.col("_q").isNotNull().alias("quarantined"), F.col("_r").isNotNull().alias("clashes"),
+                too_long.alias("too_long"))
+        .filter(F.col("quarantined") | (F.size("too_long") > 0))
+    )

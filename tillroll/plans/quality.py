@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import tagged
 from tillroll.operators.adjacent import rule_named, scope_of
 from tillroll.operators.adjacent import SHOPRITE_PREFIXES
-from tillroll.operators.ledger import ledger_lines, small_dimension, to_ledger, with_segment
+from tillroll.operators.ledger import held_back, ledger_lines, small_dimension, to_ledger, with_segment
 from tillroll.operators.proration import FIRST_DAY, LAST_DAY, PAPER
 from tillroll.functions.text import starts_any
 from tillroll.plans.reconcile import prepared
@@ -227,5 +227,6 @@ def shoprite_edit_distance_profile(spark: SparkSession, region: str) -> DataFram
     )
 
 
-def loaded_ledger(spark: SparkSession, region: str) -> DataFrame:
-    return to_ledger(_loaded(spark, region))
+def lines_held_back(spark: SparkSession, region: str) -> DataFrame:
+    """Every extracted line of a region that is quarantined or too long, for inspection and repair."""
+    return held_back(read_table(spark, region, "basket_lines"))

@@ -32,13 +32,13 @@ from tillroll.functions.text import sql_str
 from tillroll.operators.adjacent import FINAL_RULES, PUBLIX, Rule, net_adjacent_coupons, scope_sql
 from tillroll.operators.context import with_next_line_context
 from tillroll.operators.description import apply_description_discounts
-from tillroll.operators.ledger import ledger_lines, to_ledger
+from tillroll.operators.ledger import held_back, ledger_lines, to_ledger
 from tillroll.operators.proration import prorate_basket_coupons
 from tillroll.operators.stacked import net_stacked_coupons
 from tillroll.operators.tagged import reprice_tagged
 from tillroll.sources.checkpoints import materialize
 from tillroll.sources.inputs import Inputs, read_inputs
-from tillroll.sources.sinks import write_ledger, write_quarantine
+from tillroll.sources.sinks import LengthLimitError, replace_table, write_ledger
 
 # (step name, order) as the line adjustment trace reports them.
 STEP_NAMES = [
@@ -156,9 +156,20 @@ def reconcile_region(
     output: str,
     shared: str | None = None,
     final_rules: Sequence[Rule] = FINAL_RULES,
+    limits: str = "flag",
 ) -> None:
-    """Read a region, reconcile it and replace the ledger and quarantine tables under ``output``."""
+    """Read a region, reconcile it and replace the ledger and the lines held back under ``output``.
+
+    ``<output>/held_back`` lists quarantined lines and lines that exceed a column
+    limit, with the reasons. With ``limits="fail"`` the run stops at such a limit
+    before it writes the ledger.
+    """
+    if limits not in ("flag", "fail"):
+        raise ValueError("limits is 'flag' or 'fail'")
     inputs = read_inputs(spark, region, shared)
-    _, base, report = prepared(inputs)
+    path = f"{output.rstrip('/')}/held_back"
+    replace_table(held_back(inputs.lines), path)
+    if limits == "fail" and not spark.read.parquet(path).filter(F.size("too_long") > 0).isEmpty():
+        raise LengthLimitError(f"lines exceed column limits; see {path}")
+    _, base, _ = prepared(inputs)
     write_ledger(to_ledger(reconcile_work(base, final_rules)), f"{output.rstrip('/')}/ledger")
-    write_quarantine(report, f"{output.rstrip('/')}/quarantine")
