@@ -18,8 +18,10 @@ stored each time it occurs; documents with a null id come first.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +36,8 @@ from tillroll.sources.checkpoints import staged
 STEP = 256  # ids between two checkpoints
 BLOCK_TOKENS = 1 << 16  # ids in a block, about; a longer document has a block of its own
 SLICE_BYTES = 2 << 20  # texts whose pieces are looked up together
-AT_ONCE = 5_000  # pieces given to the tokenizer in one call
+AT_ONCE = 100  # lines given to the tokenizer in one call
+LINE = 100  # pieces in a line
 CACHED_PIECES = 300_000  # words and marks whose ids a worker remembers
 MIN_CODE_LIMIT = 12
 
@@ -76,10 +79,12 @@ class Encoder:
     """Encodes texts with a byte-level BPE tokenizer; remembers the ids of pieces it met."""
 
     def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        (self.line_feed,) = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.rows: dict[bytes, int] = {}  # the ids of piece number i are ids[ends[i]:ends[i + 1]]
         self.ends, self.ids, self.met = np.zeros(1, np.int64), np.zeros(0, np.uint32), np.zeros(0, np.int32)
 
@@ -93,21 +98,43 @@ class Encoder:
         self.ids = self.ids[np.repeat(self.ends[kept] - ends[:-1], length) + np.arange(ends[-1])]
         self.rows, self.ends, self.met = {names[i]: n for n, i in enumerate(kept)}, ends, np.ones(len(kept), np.int32)
 
+    def _encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces in one array, and how many each has.
+
+        Pieces are encoded many to a line: a line feed is always an id of its own
+        between texts that hold none, begin with at most one blank and end in none.
+        """
+        texts = [p.decode() for p in pieces]
+        apart = np.fromiter((t[-1].isspace() or t[:2].isspace() or "\n" in t for t in texts), bool, len(texts))
+        joined, alone = np.nonzero(~apart)[0], np.nonzero(apart)[0]
+        lines = ["\n".join([texts[i] for i in joined[k : k + LINE]]) + "\n" for k in range(0, len(joined), LINE)]
+        encode = lambda t: [np.array(e.ids, np.uint32) for k in range(0, len(t), AT_ONCE)
+                            for e in self.tokenizer.encode_batch_fast(t[k : k + AT_ONCE], add_special_tokens=False)]
+        found = np.concatenate([np.zeros(0, np.uint32), *encode(lines)])
+        ends = np.nonzero(found == self.line_feed)[0]
+        others = encode([texts[i] for i in alone])
+        length = np.zeros(len(texts), np.int64)
+        length[joined], length[alone] = np.diff(ends, prepend=-1) - 1, [len(o) for o in others]
+        ids = np.empty(length.sum(), np.uint32)
+        own = np.repeat(~apart, length)
+        ids[own], ids[~own] = found[found != self.line_feed], np.concatenate([np.zeros(0, np.uint32), *others])
+        return ids, length
+
     def _numbers(self, pieces: list[bytes]) -> np.ndarray:
         """The number of each of these distinct pieces, new ones encoded first."""
-        new = [p for p in pieces if p not in self.rows]
-        if len(self.rows) + len(new) > CACHED_PIECES:
+        look_up = lambda: np.fromiter(map(self.rows.get, pieces, repeat(-1)), np.int64, len(pieces))
+        numbers = look_up()
+        if len(self.rows) + np.count_nonzero(numbers < 0) > CACHED_PIECES:
             self._forget()
-            new = [p for p in pieces if p not in self.rows]
-        found = []
-        for i in range(0, len(new), AT_ONCE):
-            few = [p.decode() for p in new[i : i + AT_ONCE]]
-            found += [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(few, add_special_tokens=False)]
-        ends = self.ends[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
-        self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new)), strict=True))
-        self.ends, self.met = np.concatenate([self.ends, ends]), np.r_[self.met, np.zeros(len(new), np.int32)]
-        self.ids = np.concatenate([self.ids, *found])
-        numbers = np.fromiter(map(self.rows.__getitem__, pieces), np.int64, len(pieces))
+            numbers = look_up()
+        (new,) = np.nonzero(numbers < 0)
+        if len(new):
+            names = [pieces[i] for i in new.tolist()]
+            ids, length = self._encode_pieces(names)
+            numbers[new] = np.arange(len(self.rows), len(self.rows) + len(new))
+            self.rows.update(zip(names, numbers[new].tolist(), strict=True))
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(length)])
+            self.ids, self.met = np.concatenate([self.ids, ids]), np.r_[self.met, np.zeros(len(new), np.int32)]
         self.met[numbers] += 1
         return numbers
 
@@ -123,7 +150,7 @@ class Encoder:
         (starts,) = np.nonzero(starts)
         cut = pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(starts.astype("<i4")), data])
         pieces = cut.dictionary_encode()
-        number = self._numbers(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()]
+        number = self._numbers(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())[pieces.indices.to_numpy()]
         length = self.ends[number + 1] - self.ends[number]
         end = np.r_[0, np.cumsum(length)]
         ids = self.ids[np.repeat(self.ends[number] - end[:-1], length) + np.arange(end[-1])]
