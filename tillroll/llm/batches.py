@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BYTES = 1 << 20
+_held: dict[str, Any] = {}
+
+
+def held(key: str, make: Callable[[], Any]) -> Any:
+    """What ``make`` returns, which this worker process keeps for later tasks.
+
+    It keeps one thing at a time, so that models of several steps don't add up in memory.
+    """
+    if key not in _held:
+        _held.clear()
+        _held[key] = make()
+    return _held[key]
 
 
 def by_size(batches: Iterator[pa.RecordBatch], text: int, size: int = BYTES) -> Iterator[pa.RecordBatch]:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import by_size, sample
+from tillroll.llm.batches import by_size, held, sample
 
 UNDETERMINED = "und"
 LONGEST_RUN = 5
@@ -89,17 +89,6 @@ class Predictor:
         return self.model.languages[best], float(odds[best] / odds.sum())
 
 
-_predictors: dict[str, Predictor] = {}
-
-
-def _predictor(model: LanguageModel) -> Predictor:
-    """One for each worker process, so that later tasks find what earlier ones remember."""
-    if model.key not in _predictors:
-        _predictors.clear()
-        _predictors[model.key] = Predictor(model)
-    return _predictors[model.key]
-
-
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words and character runs of each language in a partition."""
     words: dict[str, Counter] = {}
@@ -161,7 +150,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, 0):
-            found = _predictor(model).predict(batch[0].to_pylist())
+            found = held(model.key, lambda: Predictor(model)).predict(batch[0].to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [*(batch[i] for i in places), pa.array([f[0] for f in found], pa.string()),
                  pa.array([f[1] for f in found], pa.float64())],

@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import cache
 from itertools import repeat
 
 import numpy as np
@@ -30,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import by_size
+from tillroll.llm.batches import by_size, held
 from tillroll.sources.checkpoints import staged
 
 STEP = 256  # ids between two checkpoints
@@ -157,12 +156,6 @@ class Encoder:
         return ids, np.diff(end[np.searchsorted(starts, bounds)])
 
 
-@cache
-def _encoder(tokenizer_json: str) -> Encoder:
-    """One for each worker process, so that later tasks find what earlier ones remember."""
-    return Encoder(tokenizer_json)
-
-
 def code_lengths(counts: np.ndarray, limit: int) -> np.ndarray:
     """Lengths of an optimal prefix code of at most ``limit`` bits (package-merge)."""
     if len(counts) == 1:
@@ -245,7 +238,7 @@ BLOCK_SCHEMA = pa.schema([
 
 def _encode(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int) -> Iterator[pa.RecordBatch]:
     """Blocks of ids of one partition; ``at`` counts the partition's ids before the block."""
-    encoder, shard, at = _encoder(tokenizer_json), TaskContext.get().partitionId(), 0
+    encoder, shard, at = held(tokenizer_json, lambda: Encoder(tokenizer_json)), TaskContext.get().partitionId(), 0
     for batch in by_size(batches, 1, SLICE_BYTES):
         found, tokens = encoder.encode(batch[1])
         ids = np.full(len(found) + len(tokens), end_id, "<u4")
