@@ -106,7 +106,7 @@ def test_stacked_coupons_single_fallback_and_labels(spark):
     assert led[(1, 1)]["gross_total"] == pytest.approx(7.0)
     assert led[(1, 1)]["promo_adj_type"] == "LINE_ITEM_ORDER"
     assert led[(1, 7)]["gross_total"] == pytest.approx(1.7)
-    assert led[(1, 7)]["promo_adj_type"] == "RSD_MATCH_LINE_ITEM_ORDER" or led[(1, 7)]["promo_adj_type"] == "RSD_MATCH"
+    assert led[(1, 7)]["promo_adj_type"] == "RSD_MATCH"
     assert led[(1, 2)]["promo_adj_type"] == "na" and led[(1, 2)]["is_promo_adj"] is False
 
 

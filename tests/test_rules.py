@@ -20,6 +20,8 @@ CASES = [
     ("rule_shoprite_full", "shop_rite", FULL, ("MILK", 2, 2.0, "Item"), ("ANY", 2, -0.5), True),
     ("rule_shoprite_full", "shop_rite", FULL, ("MILK", 2, 2.0, "Item"), ("ANY", 1, -0.5), False),
     ("rule_shoprite_partial", "shop_rite", PART, ("SB MILK 1GAL", 1, 4.0, "Item"), ("SB MILK CPN", 1, -1.0), True),
+    ("rule_shoprite_partial", "shop_rite", PART, ("MILK", 1, 4.0, "Item"), ("MILK" + 14 * "X", 1, -1.0), True),
+    ("rule_shoprite_partial", "shop_rite", PART, ("MILK", 1, 4.0, "Item"), ("MILK" + 15 * "X", 1, -1.0), False),
     ("rule_shoprite_partial", "shop_rite", PART, ("SB MILK 1GAL", 1, 4.0, "Item"),
      ("MANUFACTURER COUPON FOR YOGURT", 1, -1.0), False),
     ("rule_shoprite_partial", "shop_rite", PART, ("SB MILK 1GAL", 1, 4.0, "Item"),

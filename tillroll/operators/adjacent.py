@@ -165,10 +165,11 @@ def _publix() -> str:
 
 
 def _shoprite_partial() -> str:
-    e = f"levenshtein(rsd, {NR})"
+    # With a limit, Spark stops early on long texts and returns -1 beyond it.
+    closer_than = lambda distance: f"levenshtein(rsd, {NR}, {distance - 1}) >= 0"
     return any_of([
-        f"{e} < {SHOPRITE_NEAR_DISTANCE} AND qty = next_qty",
-        f"{e} < {SHOPRITE_FAR_DISTANCE} AND {starts_any(NR, SHOPRITE_PREFIXES)}",
+        f"{closer_than(SHOPRITE_NEAR_DISTANCE)} AND qty = next_qty",
+        f"{closer_than(SHOPRITE_FAR_DISTANCE)} AND {starts_any(NR, SHOPRITE_PREFIXES)}",
     ])
 
 
