@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.ledger import with_segment
+
 SEGMENT_KEYS = ["receipt_id", "seg"]
 
 
@@ -30,6 +32,12 @@ def with_receipt_totals(work: DataFrame, sums: dict[str, Column], source: DataFr
     return work.join(back, SEGMENT_KEYS, "left")
 
 
+def join_receipts(lines: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Lines, with ``seg``, of the receipts in ``receipts``, with its columns; it has one row per ``receipt_id``."""
+    lines = lines if "seg" in lines.columns else with_segment(lines)
+    return lines.join(lines.select(*SEGMENT_KEYS).distinct().join(receipts, "receipt_id"), SEGMENT_KEYS)
+
+
 def with_keyed_lookup(
     work: DataFrame,
     keyed: DataFrame,

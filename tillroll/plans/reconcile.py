@@ -22,6 +22,7 @@ a window on that partitioning or a join to a small per-segment table.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,9 +34,9 @@ from tillroll.operators.adjacent import FINAL_RULES, PUBLIX, Rule, net_adjacent_
 from tillroll.operators.context import with_next_line_context
 from tillroll.operators.description import apply_description_discounts
 from tillroll.operators.ledger import held_back, ledger_lines, to_ledger
-from tillroll.operators.proration import prorate_basket_coupons
+from tillroll.operators.proration import LAST_DAY, prorate_basket_coupons
 from tillroll.operators.stacked import net_stacked_coupons
-from tillroll.operators.tagged import reprice_tagged
+from tillroll.operators.tagged import MAX_MARKDOWN, reprice_tagged
 from tillroll.sources.checkpoints import materialize
 from tillroll.sources.inputs import Inputs, read_inputs
 from tillroll.sources.sinks import LengthLimitError, replace_table, write_ledger
@@ -84,8 +85,18 @@ def _snapshot(work: DataFrame, name: str) -> DataFrame:
     return work.withColumn(name, F.struct(*[F.col(c) for c in _TRACED]))
 
 
-def reconcile_work(base: DataFrame, final_rules: Sequence[Rule] = FINAL_RULES, trace: bool = False) -> DataFrame:
-    """Apply every step to the loaded working ledger ``base``.
+def reconcile_work(
+    base: DataFrame,
+    final_rules: Sequence[Rule] = FINAL_RULES,
+    trace: bool = False,
+    max_markdown: float = MAX_MARKDOWN,
+    last_basket_day: dt.date = LAST_DAY,
+    final_stage: bool = True,
+) -> DataFrame:
+    """Apply every step to the loaded working ledger ``base``; without ``final_stage``, all but the last.
+
+    ``max_markdown`` bounds the tagged repricing, ``last_basket_day`` the purchases whose
+    basket coupons are spread.
 
     The first three steps need no lookahead, so they run before it; the
     next-line columns are then added once for the adjacent and stacked rules
@@ -96,13 +107,14 @@ def reconcile_work(base: DataFrame, final_rules: Sequence[Rule] = FINAL_RULES, t
     """
     steps = [
         lambda w: apply_description_discounts(w, base),
-        reprice_tagged,
-        prorate_basket_coupons,
+        lambda w: reprice_tagged(w, max_ratio=max_markdown),
+        lambda w: prorate_basket_coupons(w, last=last_basket_day),
         lambda w: net_adjacent_coupons(with_next_line_context(w), [PUBLIX]),
         lambda w: net_stacked_coupons(w, base),
         fill_defaults,
-        lambda w: net_adjacent_coupons(w, list(final_rules)),
     ]
+    if final_stage:
+        steps.append(lambda w: net_adjacent_coupons(w, list(final_rules)))
     work = _snapshot(base, "_trace_0") if trace else base
     for i, step in enumerate(steps, start=1):
         work = step(work)
