@@ -28,6 +28,18 @@ def test_branches_that_a_site_repeats_are_cut(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_copies_of_a_page_keep_their_article(spark):
+    page = lambda story, ad: f'<div class="top">Welcome</div><div class="ad">Buy {ad}</div><div class="x1"><p>{story}</p></div>'
+    rows = [(i, "https://copies.example/", page("One story", 0)) for i in range(12)]
+    rows += [(100 + i, "https://most.example/", page("One story", i)) for i in range(200)]
+    rows += [(1000 + i, "https://most.example/", page(f"Story number {i}", i)) for i in range(20)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in extract_main_text(pages).collect()}
+    assert all(got[i] == "Welcome\n\nOne story" for i in range(12))  # one page proves nothing
+    assert all(got[100 + i] == "One story" for i in range(200))
+    assert all(got[1000 + i] == f"Story number {i}" for i in range(20))
+
+
 def test_every_word_of_an_article_stays(spark, data_dir):
     pages = spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet")
     for r in extract_main_text(pages, keep=("page_id", "html")).collect():

@@ -6,7 +6,8 @@ stands, how many different contents it has there and how its children are laid
 out. A node's importance is the entropy of its contents or, if that is higher, of its
 children's layouts, against the highest its number of pages allows: navigation that
 every page repeats has almost none, an article's paragraphs have nearly all.
-Branches whose importance is low are cut from each page.
+Branches whose importance is low are cut from each page. Copies of a page, also those
+with other adverts or menus, count as one page, or their article would look like a template.
 
 A host of few pages, or a block that is rare on its host, proves nothing by entropy.
 There, and for adverts and forms that change from page to page, the names of elements
@@ -136,9 +137,9 @@ def blocks(html: str | None) -> tuple[list[tuple[Node, str]], list[Node]]:
 
 
 def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``host, path, content, layout`` of the elements that hold text, once for each page."""
+    """``host, path, content, layout, page`` of the elements that hold text; copies have the same ``page``."""
     for batch in by_size(batches, 1):
-        hosts, paths, contents, layouts = [], [], [], []
+        hosts, paths, contents, layouts, copies = [], [], [], [], []
         for host, html in zip(batch[0].to_pylist(), batch[1].to_pylist(), strict=True):
             found, nodes = blocks(html)
             own: dict[str, list[str]] = {}
@@ -149,9 +150,10 @@ def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             paths += own
             contents += [hash_text("\n".join(t)) for t in own.values()]
             layouts += [hash_text(layout.get(p, "")) for p in own]
+            copies += [hash_text("\n".join(text for node, text in found if not node.framed))] * len(own)
         yield pa.RecordBatch.from_arrays(
             [pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(contents, pa.int64()),
-             pa.array(layouts, pa.int64())], ["host", "path", "content", "layout"])
+             pa.array(layouts, pa.int64()), pa.array(copies, pa.int64())], ["host", "path", "content", "layout", "page"])
 
 
 def hash_text(text: str) -> int:
@@ -167,7 +169,8 @@ def host_of(url):
 
 def style_tree(pages: DataFrame) -> DataFrame:
     """``host, path, pages, importance`` (0 to 1) of the elements that hold text; ``pages`` has ``host`` and ``html``."""
-    nodes = staged(pages.select("host", "html").mapInArrow(_nodes, "host string, path string, content long, layout long"), "page-nodes")
+    schema = "host string, path string, content long, layout long, page long"
+    nodes = staged(pages.select("host", "html").mapInArrow(_nodes, schema).distinct(), "page-nodes")
 
     def entropy(of: str) -> DataFrame:
         each = nodes.groupBy("host", "path", of).agg(F.count("*").alias("n"))
