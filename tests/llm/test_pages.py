@@ -28,6 +28,19 @@ def test_branches_that_a_site_repeats_are_cut(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_names_around_an_article_do_not_cut_it(spark):
+    article = '<article><h1 class="article-header">Title</h1><p>A story of some length</p></article>'
+    for around in ('<body class="has-sidebar">%s', '<div id="content-with-sidebar">%s</div>', '<div class="sidebar-left">%s</div>',
+                   '<form id="form1"><div class="menu">Menu</div>%s</form>', '<main class="widget">%s</main>'):
+        assert main_text(around % article, set()) == "Title\n\nA story of some length"
+    teaser = '<p>A story of some length</p><div class="sidebar"><article>Teaser</article></div>'
+    assert main_text(teaser, set()) == "A story of some length"
+    assert main_text('<div class="widget"><p>All there is</p></div>', set()) == "All there is"
+    page = lambda i: f'<div class="menu">Menu</div><div class="widget"><p>Story {i}</p></div><div class="ad">Buy {i}</div><p>Note {i}</p>'
+    pages = spark.createDataFrame([(i, "https://a.example/", page(i)) for i in range(20)], "page_id long, url string, html string")
+    assert all(r["text"] == f"Story {r['page_id']}\n\nNote {r['page_id']}" for r in extract_main_text(pages).collect())
+
+
 def test_copies_of_a_page_keep_their_article(spark):
     page = lambda story, ad: f'<div class="top">Welcome</div><div class="ad">Buy {ad}</div><div class="x1"><p>{story}</p></div>'
     rows = [(i, "https://copies.example/", page("One story", 0)) for i in range(12)]

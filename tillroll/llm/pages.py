@@ -10,8 +10,10 @@ Branches whose importance is low are cut from each page. Copies of a page, also
 with other adverts or menus, count as one page, or their article would look like a template.
 
 A host of few pages, or a block that is rare on its host, proves nothing by entropy.
-There, and for adverts and forms that change from page to page, the names of elements
-and of their classes decide. Where a page marks its article, text outside it goes too.
+There, and for adverts, forms and comments that change from page to page, the names of
+classes decide; elements made for a page's frame, such as ``nav``, always go. No name
+counts against a page's body, a heading, or what stands around the article. Where a page
+marks its article, text outside it goes too.
 
 Texts keep their page order. A block ends where a block element begins or ends;
 white space inside it becomes one blank. Null pages have an empty text. Pages without
@@ -52,12 +54,23 @@ BLOCKS = {
     "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "head", "header", "hr", "html", "li",
     "main", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
 }
-#: Elements that frame a page's text, and words in class names that do.
+#: Elements that frame a page's text.
 FRAME = {"nav", "header", "footer", "aside", "form", "button", "dialog", "menu", "head"}
+#: Elements whose own names say nothing against their text.
+NEVER_FRAME = {"html", "body", "main", "article", "h1", "h2", "h3", "h4", "h5", "h6"}
+
+
+#: Before a word, these say how a page looks and not what an element holds.
+STATE = "".join(rf"(?<!{w}[-_])" for w in ("has", "with", "no", "without"))
+OF_ARTICLE = "".join(rf"(?<!{w}[-_])" for w in ("article", "entry", "post", "story"))
+#: Words in names of what changes from page to page without being its text.
+CHANGING_NAMES = re.compile(
+    rf"(?<![a-z]){STATE}(?:ads?|advert\w*|sponsor\w*|promo\w*|newsletter|subscribe|login|comments?|replies|reply|related)(?![a-z])"
+)
+#: Words in names of the other parts of a frame, which entropy finds where there are pages enough.
 FRAME_NAMES = re.compile(
-    r"(?:^|[^a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
-    r"nav\w*|menu|breadcrumbs?|header|footer|side-?bar|widget|comments?|replies|reply|share|social|related|login|search)"
-    r"(?:$|[^a-z])"
+    rf"(?<![a-z]){STATE}(?:banner|cookies?|consent|notice|popup|modal|nav\w*|menu|breadcrumbs?|{OF_ARTICLE}header|footer|"
+    r"side-?bar|widget|share|social|search)(?![a-z])"
 )
 #: Elements that an open one of the same group ends.
 CLOSES = {"li": {"li"}, "p": {"p"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -65,19 +78,55 @@ CLOSES = {"li": {"li"}, "p": {"p"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td"
 
 
 class Node:
-    """An open element: ``path`` names it and all around it."""
+    """An open element: ``path`` names it and all around it.
 
-    __slots__ = ("children", "framed", "in_article", "path", "tag")
+    ``framed``: it or an element around it is part of the page's frame. ``named``: only a name says so.
+    """
+
+    __slots__ = ("around", "children", "frames", "framed", "in_article", "named", "names_frame", "path", "tag")
 
     def __init__(self, tag: str, names: str, around: Node | None):
         label = f"{tag}.{'.'.join(sorted(names.split()))}" if names else tag
-        self.tag, self.path = tag, f"{around.path}/{label}" if around else label
+        self.tag, self.path, self.around = tag, f"{around.path}/{label}" if around else label, around
         inside = around is not None and around.in_article
         self.in_article = inside or tag in ("article", "main")
-        self.framed = around is not None and around.framed or tag in FRAME and not (tag == "header" and inside)
-        self.framed = self.framed or bool(names) and bool(FRAME_NAMES.search(names.lower()))
+        self.frames, self.names_frame = tag in FRAME and not (tag == "header" and inside), False
+        if names and tag not in NEVER_FRAME:
+            names = names.lower()
+            self.frames = self.frames or bool(CHANGING_NAMES.search(names))
+            self.names_frame = bool(FRAME_NAMES.search(names.replace("header", "") if inside else names))
+        self.inherit()
         self.children: list[str] = []
 
+    def inherit(self) -> None:
+        self.framed = self.frames or self.around is not None and self.around.framed
+        self.named = self.names_frame or self.around is not None and self.around.named
+
+
+def _free_article(found: list[tuple[Node, str]], nodes: list[Node]) -> None:
+    """Where names put a page's article into its frame, take what stands around the article out of it.
+
+    That is an article longer than all the text outside the frame; teasers in a side bar are shorter.
+    """
+    if not any(n.tag in ("article", "main") and (n.framed or n.named) for n in nodes):
+        return
+    sizes: dict[Node, int] = {}
+    outside = 0
+    for node, text in found:
+        outside += 0 if node.framed or node.named else len(text)
+        around = node
+        while around is not None:
+            if around.tag in ("article", "main") and (around.framed or around.named):
+                sizes[around] = sizes.get(around, 0) + len(text)
+            around = around.around
+    article = max(sizes, key=sizes.get, default=None)
+    if article is not None and sizes[article] > outside:
+        while article is not None:
+            article.frames = article.names_frame = False
+            article = article.around
+        for node in nodes:
+            node.inherit()
+
 
 def blocks(html: str | None) -> tuple[list[tuple[Node, str]], list[Node]]:
     """The blocks of text of a page with the element each stands in, and all elements in page order."""
@@ -129,10 +178,10 @@ def blocks(html: str | None) -> tuple[list[tuple[Node, str]], list[Node]]:
         node = Node(tag, names, stack[-1])
         stack[-1].children.append(tag)
         stack.append(node)
-        if tag in BLOCKS:
-            nodes.append(node)
+        nodes.append(node)
     parts.append(html[at:])
     flush(owner())
+    _free_article(found, nodes)
     return found, nodes
 
 
@@ -182,27 +231,31 @@ def style_tree(pages: DataFrame) -> DataFrame:
     return both.select("host", "path", "pages", F.greatest("content_entropy", "layout_entropy").alias("importance"))
 
 
-def main_text(html: str | None, cut: set[str]) -> str:
-    """The text of a page without the branches at the paths in ``cut``."""
-    found, nodes = blocks(html)
-    marked = any(n.tag in ("article", "main") and not n.framed for n in nodes)
-    kept = (text for node, text in found if not node.framed and (node.in_article or not marked) and node.path not in cut)
-    return "\n\n".join(kept)
+def main_text(html: str | None, cut: set[str], kept: set[str] = frozenset()) -> str:
+    """The text of a page without the branches at the paths in ``cut``; names don't count against those in ``kept``."""
+    found, _ = blocks(html)
+    found = [(node, text) for node, text in found if not node.framed and node.path not in cut]
+    # Where names leave nothing, they don't mean the frame.
+    found = [(node, text) for node, text in found if not node.named or node.path in kept] or found
+    marked = any(node.in_article for node, _ in found)
+    return "\n\n".join(text for node, text in found if node.in_article or not marked)
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
                       keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
     """The ``keep`` columns of every page with its main ``text``, empty if there is none."""
     rows = pages.select(host_of(F.col(url_col)).alias("host"), F.col(html_col).alias("html"), F.struct(*keep).alias("row"))
-    low = (F.col("pages") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE)
-    cut = staged(style_tree(rows).filter(low).groupBy("host").agg(F.collect_list("path").alias("cut")), "page-branches")
-    few = (cut.agg(F.sum(F.size("cut")).alias("n")).first()["n"] or 0) <= SMALL
-    rows = rows.join(F.broadcast(cut) if few else cut, "host", "left").select("html", "cut", "row")
+    low = F.col("importance") < LEAST_IMPORTANCE
+    known = style_tree(rows).filter((F.col("pages") >= LEAST_PAGES) & (low | F.lower("path").rlike(FRAME_NAMES.pattern)))
+    paths = lambda which: F.collect_list(F.when(which, F.col("path")))
+    known = staged(known.groupBy("host").agg(paths(low).alias("cut"), paths(~low).alias("kept")), "page-branches")
+    few = (known.agg(F.sum(F.size("cut") + F.size("kept")).alias("n")).first()["n"] or 0) <= SMALL
+    rows = rows.join(F.broadcast(known) if few else known, "host", "left").select("html", "cut", "kept", "row")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, 0):
-            texts = [main_text(h, set(c or ())) for h, c in zip(batch[0].to_pylist(), batch[1].to_pylist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([batch[2], pa.array(texts, pa.string())], ["row", "text"])
+            texts = [main_text(h, set(c or ()), set(k or ())) for h, c, k in zip(*(batch[i].to_pylist() for i in range(3)), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch[3], pa.array(texts, pa.string())], ["row", "text"])
 
     schema = rows.select("row").schema.add("text", "string")
     return rows.mapInArrow(extract, schema).select("row.*", "text")
