@@ -37,6 +37,11 @@ def by_size(batches: Iterator[pa.RecordBatch], text: int, size: int = BYTES) ->
 
 
 def sample(docs: DataFrame, rows: int) -> DataFrame:
-    """About so many rows of ``docs``, all if there are fewer, chosen by a hash of their ``text``."""
-    share = min(1.0, rows / max(1, docs.count()))
-    return docs.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))) if share < 1 else docs
+    """About so many rows of ``docs`` that have a text, all if there are fewer, without their ``doc_id``.
+
+    A hash of ``doc_id`` and ``text`` chooses them, so that copies of a text under other ids are
+    chosen like other rows. Equal rows count once.
+    """
+    docs, key = docs.filter(F.col("text").isNotNull()), F.xxhash64("doc_id", "text")
+    share = min(1.0, rows / max(1, docs.select(key).distinct().count()))
+    return docs.filter(F.pmod(key, F.lit(1 << 30)) < int(share * (1 << 30))).distinct().drop("doc_id")

@@ -115,7 +115,7 @@ def learn_languages(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> Lang
     Above ``training_docs`` rows, a sample of about that size is used. The model
     keeps the most frequent words and runs, so its size is bounded too.
     """
-    docs = sample(docs.select("text", "lang").dropna(), training_docs)
+    docs = sample(docs.select("doc_id", "text", "lang").dropna(subset=["text", "lang"]), training_docs)
     counts = docs.mapInArrow(_count, "lang string, kind string, gram string, n long")
     by_gram = (
         counts.groupBy("kind", "gram", "lang").agg(F.sum("n").alias("n"))

@@ -97,12 +97,12 @@ def train(texts: list[str | None], labels: np.ndarray, seed: int = 0) -> Quality
 
 
 def learn_quality(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> QualityModel:
-    """Learn from the ``text`` and the label ``quality`` (1 or 0) of ``docs``; rows without a label teach nothing.
+    """Learn from the ``text`` and the label ``quality`` (1 or 0) of ``docs``; rows without text or label teach nothing.
 
     Above ``training_docs`` rows, a sample of about that size is used. It is fitted in one place.
     """
-    rows = sample(docs.select("text", F.col("quality").cast("int").alias("quality")).filter("quality is not null"), training_docs)
-    rows = rows.orderBy(F.xxhash64("text"), "text", "quality").toPandas()
+    rows = docs.select("doc_id", "text", F.col("quality").cast("int").alias("quality")).filter("quality is not null")
+    rows = sample(rows, training_docs).orderBy(F.xxhash64("text"), "text", "quality").toPandas()
     return train(rows["text"].tolist(), rows["quality"].to_numpy(int))
 
 

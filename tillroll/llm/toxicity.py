@@ -130,12 +130,13 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 
 def learn_lexicon(docs: DataFrame, exceptions: Iterable[str] = (), training_docs: int = TRAINING_DOCS) -> Lexicon:
-    """Learn from the ``text`` and the label ``toxic`` (1 or 0) of ``docs``; rows without a label teach nothing.
+    """Learn from the ``text`` and the label ``toxic`` (1 or 0) of ``docs``; rows without text or label teach nothing.
 
     Above ``training_docs`` rows, a sample of about that size is used. Two thirds
     teach the lexicon, the rest the curve.
     """
-    docs = sample(docs.select("text", F.col("toxic").cast("int").alias("toxic")).filter("toxic is not null"), training_docs)
+    docs = docs.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")).filter("toxic is not null")
+    docs = sample(docs, training_docs)
     for_curve = F.pmod(F.xxhash64(F.lit("curve"), F.coalesce("text", F.lit(""))), F.lit(3)) == 0
     lexicon_docs = docs.filter(~for_curve)
     sizes = lexicon_docs.agg(F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic"), F.count("toxic").alias("all")).first()
