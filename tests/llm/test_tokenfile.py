@@ -5,12 +5,13 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from tillroll.llm.tokenfile import STEP, Code, Encoder, code_lengths, read_token_files, write_token_files
 
 ODD = [
     None, "", " ", "\n\n  x", "a  b   c\t\td \n", "don't we'll  'S", "é è　ü  z", "\x1c a\x1f\x85b\xa0 c",
-    "<|endoftext|> x", "123 45.6 ½²", "日本語 テキスト", "!" * 3, "word " * 5000, "🙂 🙂🙂", " lead", "trail ",
+    "<|endoftext|> x", "a <|endoftext|>\n<|endoftext|>b", "<|endoftext", "123 45.6 ½²", "日本語 テキスト", "!" * 3, "word " * 5000, "🙂 🙂🙂", " lead", "trail ",
 ]
 
 
@@ -22,10 +23,10 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(tokenizer_json):
     rng = random.Random(2)
     letters = "ab É×'s,.#1½ \n\t\x85\xa0\u2003\u3000\x1cñ漢🙂"
     texts = ODD + ["".join(rng.choice(letters) for _ in range(rng.randrange(40))) for _ in range(3000)]
-    encoder = Encoder(tokenizer_json)
+    encoder, tokenizer = Encoder(tokenizer_json), Tokenizer.from_str(tokenizer_json)
     ids, counts = encoder.encode(pa.array(["x", *texts])[1:])
     assert np.split(ids, np.cumsum(counts))[-1].tolist() == []
-    assert [part.tolist() for part in np.split(ids, np.cumsum(counts))[:-1]] == [direct(encoder.tokenizer, t) for t in texts]
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts))[:-1]] == [direct(tokenizer, t) for t in texts]
 
 
 def test_code_lengths_are_optimal_and_limited():
@@ -52,7 +53,7 @@ def test_round_trip_of_odd_documents(spark, folder, tokenizer_json):
     write_token_files(docs, f"{folder}/t", tokenizer_json)
     got = read_token_files(spark, f"{folder}/t").orderBy("start").collect()
     want = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] is not None, r[1] or ""))
-    at, tokenizer = 0, Encoder(tokenizer_json).tokenizer
+    at, tokenizer = 0, Tokenizer.from_str(tokenizer_json)
     for g, w in zip(got, want, strict=True):
         ids = [*direct(tokenizer, w[1]), 0]
         assert (g.doc_id, g.start, g.n_tokens) == (w[0], at, len(ids))

@@ -19,6 +19,7 @@ stored each time it occurs; documents with a null id come first.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from itertools import repeat
 
@@ -75,14 +76,18 @@ def piece_starts(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes texts with a byte-level BPE tokenizer; remembers the ids of pieces it met."""
+    """Encodes texts with a byte-level BPE tokenizer; remembers the ids of pieces it met.
+
+    Texts that hold one of the tokenizer's added tokens, such as an end mark, are encoded whole.
+    """
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = "|".join(map(re.escape, added))
         (self.line_feed,) = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.rows: dict[bytes, int] = {}  # the ids of piece number i are ids[ends[i]:ends[i + 1]]
         self.ends, self.ids, self.met = np.zeros(1, np.int64), np.zeros(0, np.uint32), np.zeros(0, np.int32)
@@ -139,7 +144,20 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and how many each text has."""
-        texts = pa.concat_arrays([pc.fill_null(texts, "").cast(pa.string())])
+        texts = pc.fill_null(texts, "").cast(pa.string())
+        whole = pc.match_substring_regex(texts, self.added) if self.added else pa.array([False] * len(texts), pa.bool_())
+        ids, counts = self._encode_by_pieces(pc.if_else(whole, "", texts))
+        if pc.any(whole).as_py():
+            found = self.tokenizer.encode_batch_fast(texts.filter(whole).to_pylist(), add_special_tokens=False)
+            at, length = np.cumsum(counts), np.array([len(e.ids) for e in found])
+            whole = whole.to_numpy(zero_copy_only=False)
+            ids = np.insert(ids, np.repeat(at[whole], length), np.concatenate([np.array(e.ids, np.uint32) for e in found]))
+            counts[whole] = length
+        return ids, counts
+
+    def _encode_by_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same for texts without added tokens."""
+        texts = pa.concat_arrays([texts])
         _, offsets, data = texts.buffers()
         bounds = np.frombuffer(offsets, "<i4", len(texts) + 1, 4 * texts.offset)
         data = (data or pa.py_buffer(b""))[int(bounds[0]) : int(bounds[-1])]
