@@ -42,6 +42,10 @@ def sample(docs: DataFrame, rows: int) -> DataFrame:
     A hash of ``doc_id`` and ``text`` chooses them, so that copies of a text under other ids are
     chosen like other rows. Equal rows count once.
     """
-    docs, key = docs.filter(F.col("text").isNotNull()), F.xxhash64("doc_id", "text")
-    share = min(1.0, rows / max(1, docs.select(key).distinct().count()))
-    return docs.filter(F.pmod(key, F.lit(1 << 30)) < int(share * (1 << 30))).distinct().drop("doc_id")
+    docs, key = docs.filter(F.col("text").isNotNull()), F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30))
+    share = rows / max(1, docs.count())
+    if share < 1:
+        # Equal rows make the first draw too small; hashing all texts to count them would shuffle them in a join.
+        drawn = docs.filter(key < int(share * (1 << 30))).select("doc_id", F.xxhash64("text")).distinct().count()
+        share *= rows / max(1, drawn)
+    return docs.filter(key < int(min(1.0, share) * (1 << 30))).distinct().drop("doc_id")
