@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
-    decontaminate, language, mixing, neighbours, pages, quality, sharding, simhash, tokenfile, toxicity,
+    decontaminate, jaccard, language, mixing, neighbours, pages, quality, sharding, simhash, tokenfile, toxicity,
 )
 from tillroll.sources.checkpoints import fresh_folder
 from tillroll.sources.inputs import read_table
@@ -104,3 +104,8 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     return neighbours.nearest(read_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of documents that share four fifths of their word shingles."""
+    return jaccard.similar_documents(read_table(spark, sf_dir, "documents"), shingle=5, percent=80)
