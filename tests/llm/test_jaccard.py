@@ -77,7 +77,7 @@ def test_repeated_rows_and_none(spark):
 def test_shingles_do_not_depend_on_neighbours(cut):
     texts = ["a b", "a b c d e f g", None, "a  b", "b", " a b c d e f g ", "a b c"]
     whole, ends = shingle_sets(pa.array(texts))
-    parts = [shingle_sets(pa.array(texts[i : i + cut], pa.string())) for i in range(0, len(texts), cut)]
+    parts = [shingle_sets(pa.array(texts).slice(i, cut)) for i in range(0, len(texts), cut)]
     assert np.concatenate([p[0] for p in parts]).tolist() == whole.tolist()
     assert np.diff(ends).tolist() == [1, 3, 0, 1, 1, 3, 1]
 

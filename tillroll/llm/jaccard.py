@@ -59,7 +59,7 @@ def shingle_sets(texts: pa.Array, shingle: int = 5) -> tuple[np.ndarray, np.ndar
     """
     from xxhash import xxh64_intdigest
 
-    words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "").cast(pa.large_string())))
+    words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
     flat, ends = words.flatten(), words.offsets.to_numpy() - words.offsets[0].as_py()
     real = pc.not_equal(pc.binary_length(flat), 0)
     ends = np.r_[0, np.cumsum(real.to_numpy(zero_copy_only=False))][ends]
