@@ -29,10 +29,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=3, max_bits=3)
-    copies = staged(groups.filter("doc_id <> component_id").select("doc_id").distinct(), "copies")
-    return docs.join(F.broadcast(copies) if copies.count() <= SMALL else copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near-duplicates, and one row of those that are repeated.
+
+    A hash of id and text names each document, so that texts under one id are told apart.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = simhash.near_duplicates(keyed, shingle=3, max_bits=3, id_col="_key")
+    few = lambda keys: F.broadcast(keys) if keys.count() <= SMALL else keys
+    copies = staged(groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("_key")).distinct(), "copies")
+    kept = keyed.join(few(copies), "_key", "left_anti")
+    repeated = groups.filter("doc_id = component_id").groupBy(F.col("doc_id").alias("_key")).count().filter("count > 1")
+    repeated = staged(repeated.select("_key"), "repeated-rows")
+    if not repeated.isEmpty():
+        once = kept.join(few(repeated), "_key", "left_semi").dropDuplicates(["_key"])
+        kept = kept.join(few(repeated), "_key", "left_anti").unionByName(once)
+    return kept.select(docs.columns)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

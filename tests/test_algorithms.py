@@ -3,7 +3,7 @@
 import datetime as dt
 
 import pytest
-from conftest import by_key, line, make_inputs
+from receipts import by_key, line, make_inputs
 
 from tillroll.operators import description, proration, stacked, tagged
 from tillroll.plans.reconcile import prepared, reconcile
@@ -31,6 +31,8 @@ def test_description_match_takes_smallest_share_and_refuses_negative(spark):
     assert pairs[("organicapples3lb", "organicapples")] == pytest.approx(-0.5)
     assert pairs[("apples", "organicapples")] == pytest.approx(-1.5)
     assert ("", "banana") not in pairs
+    by_grams = description.description_discounts(description.keyed_lines(base), pairs=0)
+    assert {(r.coupon_key, r.item_key): r.discount for r in by_grams.collect()} == pairs
     out = by_key(description.apply_description_discounts(base).filter("_fl_hit"))
     assert out[(1, 1)]["promo_adj_amt"] == pytest.approx(-1.5)
     assert out[(1, 1)]["gross_total"] == pytest.approx(0.5)

@@ -1,6 +1,6 @@
 import datetime as dt
 
-from conftest import by_key, line, make_inputs
+from receipts import by_key, line, make_inputs
 
 from tillroll.operators.context import with_next_line_context
 from tillroll.operators.ledger import ledger_lines, to_ledger

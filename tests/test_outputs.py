@@ -1,17 +1,18 @@
 """Written tables: lines held back, column limits, and what a failed run leaves behind."""
 
 import pytest
-from conftest import line, make_inputs
+from receipts import line, make_inputs
 from pyspark.sql import functions as F
 
 from tillroll.operators.ledger import held_back
-from tillroll.plans.reconcile import reconcile_region
+from tillroll.plans.reconcile import reconcile, reconcile_region
 from tillroll.plans.reports import approx_distinct_coupon_texts, approx_top_coupon_texts
-from tillroll.sources.sinks import LengthLimitError, replace_table
+from tillroll.sources import manifests
+from tillroll.sources.sinks import LengthLimitError, read_stored, replace_table, write_ledger
 
 
-def _region(spark, folder, lines):
-    inputs = make_inputs(spark, lines, [(r, "costco", "PAPER") for r in range(1, 6)])
+def _region(spark, folder, lines, banner="costco"):
+    inputs = make_inputs(spark, lines, [(r, banner, "PAPER") for r in range(1, 6)])
     for name, df in [("basket_lines", inputs.lines), ("receipt_banners", inputs.receipt_banners),
                      ("receipt_stores", inputs.receipt_stores), ("banners", inputs.banners), ("receipt_tags", inputs.tags)]:
         df.write.parquet(f"{folder}/{name}.parquet")
@@ -25,8 +26,12 @@ LINES = [
 ]
 
 
+def _held_back(inputs):
+    return held_back(inputs.lines, inputs.receipt_banners)
+
+
 def test_held_back_lines_have_their_reasons(spark):
-    got = {(r.receipt_id, r.rsd[:1]): (r.quarantined, r.clashes, r.too_long) for r in held_back(make_inputs(spark, LINES, []).lines).collect()}
+    got = {(r.receipt_id, r.rsd[:1]): (r.quarantined, r.clashes, r.too_long) for r in _held_back(make_inputs(spark, LINES, [])).collect()}
     assert got == {(2, "A"): (True, True, []), (2, "B"): (True, True, []), (2, "C"): (True, False, []), (3, "x"): (False, False, ["rsd"])}
 
 
@@ -34,19 +39,50 @@ def test_limits_fail_or_flag_the_run(spark, tmp_path):
     region, out = _region(spark, tmp_path / "region", LINES), str(tmp_path / "out")
     with pytest.raises(LengthLimitError):
         reconcile_region(spark, region, out, limits="fail")
-    assert spark.read.parquet(f"{out}/held_back").count() == 4 and not (tmp_path / "out" / "ledger").exists()
+    assert read_stored(spark, f"{out}/held_back").count() == 4
+    with pytest.raises(FileNotFoundError):
+        read_stored(spark, f"{out}/ledger")
     reconcile_region(spark, region, out)
-    assert spark.read.parquet(f"{out}/ledger").count() == 3
+    assert read_stored(spark, f"{out}/ledger").count() == 3
+
+
+def test_a_cleansed_banner_has_its_limit(spark, tmp_path):
+    assert [r.too_long for r in _held_back(make_inputs(spark, [line(1, 1, "A", 1, 1.0), line(2, 1, "A", 1, 1.0)],
+                                                       [(1, "b" * 161, "PAPER"), (2, "b" * 160, "PAPER")])).collect()] == [["banner"]]
+    with pytest.raises(LengthLimitError):
+        reconcile_region(spark, _region(spark, tmp_path / "region", [line(1, 1, "A", 1, 1.0)], "b" * 161), str(tmp_path / "out"), limits="fail")
 
 
-def test_a_failed_write_leaves_the_table(spark, tmp_path):
+def test_a_run_stopped_anywhere_leaves_the_table(spark, tmp_path, monkeypatch):
     path = str(tmp_path / "table")
-    assert replace_table(spark.range(3), path) is None
+    assert replace_table(spark.range(3), path) == 1
     with pytest.raises(Exception, match="stopped"):
         replace_table(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error(F.lit("stopped"))).alias("id")), path)
-    assert spark.read.parquet(path).count() == 3
-    before = replace_table(spark.range(5), path)
-    assert spark.read.parquet(path).count() == 5 and spark.read.parquet(before).count() == 3
+    assert read_stored(spark, path).count() == 3
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    for step in ("names", "write_text_once"):  # before anything is written; after the rows are
+        with monkeypatch.context() as m:
+            m.setattr(manifests, step, stop)
+            with pytest.raises(KeyboardInterrupt):
+                replace_table(spark.range(9), path)
+        assert read_stored(spark, path).count() == 3
+    assert replace_table(spark.range(5), path) == 2
+    assert read_stored(spark, path).count() == 5 and read_stored(spark, path, edition=1).count() == 3
+
+
+def test_a_filter_on_one_medium_skips_whole_files(spark, tmp_path):
+    lines = [line(r, i, f"T{i % 7}", 1, 1.0) for r in range(1, 41) for i in range(5)]
+    media = ["PAPER", "DIGITAL", "EMAIL", None]
+    inputs = make_inputs(spark, lines, [(r, "costco", media[r % 4]) for r in range(1, 41)])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    write_ledger(reconcile(inputs), str(tmp_path / "ledger"))
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    found = read_stored(spark, str(tmp_path / "ledger"))
+    with_email = found.filter("medium = 'EMAIL'").select(F.input_file_name()).distinct().count()
+    assert found.count() == 200 and with_email < len(found.inputFiles()) - 1
 
 
 def test_sketches_of_few_texts_are_exact(spark, tmp_path):

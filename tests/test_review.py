@@ -3,12 +3,13 @@
 import datetime as dt
 from dataclasses import replace
 
-from conftest import T0, line, make_inputs
+from receipts import T0, line, make_inputs
 
 from tillroll.operators.adjacent import FINAL_RULES
 from tillroll.plans import repair, review
 from tillroll.plans.reconcile import prepared, reconcile, reconcile_region, reconcile_work
 from tillroll.sources.checkpoints import staged
+from tillroll.sources.sinks import read_stored
 
 LATER = T0 + dt.timedelta(days=90)
 DAY = dt.date(2017, 5, 1)
@@ -68,7 +69,7 @@ def test_released_receipts_join_the_ledger_once(spark, tmp_path):
     reconcile_region(spark, region, out)
     for _ in range(2):
         repair.release_into_ledger(spark, region, out)
-        read = lambda name: rows(spark.read.parquet(f"{out}/{name}").select("receipt_id", "rsd"))
+        read = lambda name: rows(read_stored(spark, f"{out}/{name}").select("receipt_id", "rsd"))
         assert read("ledger") == [(1, "B"), (1, "NEW"), (4, "Z")]
         assert read("superseded") == [(1, "OLD")]
         assert read("held_back") == [(2, "X"), (2, "Y"), (3, "X"), (3, "Y")]

@@ -3,7 +3,7 @@
 import datetime as dt
 
 import pytest
-from conftest import by_key, line, make_inputs
+from receipts import by_key, line, make_inputs
 
 from tillroll.operators.adjacent import ALL_RULES, FINAL_RULES, PUBLIX, net_adjacent_coupons, rule_named, rule_result
 from tillroll.plans.reconcile import prepared

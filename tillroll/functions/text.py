@@ -43,12 +43,17 @@ def is_in(s: str, values: list[str]) -> str:
     return f"({s} IN ({', '.join(sql_str(v) for v in values)}))"
 
 
+def _one_of(texts: list[str]) -> str:
+    """Java regular expression of exactly these texts: one test compiles to far less code than one for each."""
+    return "(?:" + "|".join(rf"\Q{t}\E" for t in texts) + ")"
+
+
 def starts_any(s: str, prefixes: list[str]) -> str:
-    return any_of([f"startswith({s}, {sql_str(p)})" for p in prefixes])
+    return matches_whole(s, rf"\A{_one_of(prefixes)}")
 
 
 def ends_any(s: str, suffixes: list[str]) -> str:
-    return any_of([f"endswith({s}, {sql_str(p)})" for p in suffixes])
+    return matches_whole(s, rf"{_one_of(suffixes)}\z")
 
 
 def starts_any_ci(s: str, prefixes: list[str]) -> str:

@@ -85,18 +85,26 @@ def scope_sql(rule: Rule) -> str:
     return f"coalesce({all_of(parts)}, false)"
 
 
-def hit_sql(rule: Rule) -> str:
-    """SQL: the next line is a coupon this rule nets (never NULL)."""
-    parts = ["next_type = 'Coupon'", "abs(next_ext) <= gross_total"]
+#: SQL: the next line is a coupon no larger than this line's total.
+COUPON_FITS = "(next_type = 'Coupon' AND abs(next_ext) <= gross_total)"
+
+
+def line_condition_sql(rule: Rule) -> str:
+    """SQL: what the rule asks of the line's kind and quantity."""
+    parts = []
     if rule.line_kind == "item":
         parts.append("type = 'Item'")
     elif rule.line_kind == "not_coupon":
         parts.append("type != 'Coupon'")
     if rule.same_qty:
         parts.append("qty = next_qty")
-    if rule.match is not None:
-        parts.append(rule.match())
-    return f"coalesce({all_of(parts)}, false)"
+    return all_of(parts or ["true"])
+
+
+def hit_sql(rule: Rule) -> str:
+    """SQL: the next line is a coupon this rule nets (never NULL)."""
+    own = [line_condition_sql(rule), *([rule.match()] if rule.match else [])]
+    return f"coalesce({COUPON_FITS} AND {all_of(own)}, false)"
 
 
 def scope_of(rule: Rule) -> Column:
@@ -289,38 +297,70 @@ def rule_named(name: str) -> Rule:
     raise KeyError(name)
 
 
-def fused_sql(rules: Sequence[Rule]) -> tuple[str, str]:
-    """SQL (in_scope, hit) for a group of rules; a hit counts only inside its own rule's scope."""
-    in_scope = any_of([scope_sql(r) for r in rules])
-    hit = any_of([f"{scope_sql(r)} AND {hit_sql(r)}" for r in rules])
-    return in_scope, hit
-
+def rule_number_sql(rules: Sequence[Rule]) -> str:
+    """SQL: the place in ``rules`` of the one that applies to the line's receipt; NULL if none does.
 
-def fused_columns(rules: Sequence[Rule]) -> tuple[Column, Column]:
-    in_scope, hit = fused_sql(rules)
-    return F.expr(in_scope), F.expr(hit)
+    The owner (banner or retailer) and the state of extraction are looked up in a
+    constant map, so that a line is not tested against every rule's scope.
+    """
+    state = f"if(detailed_state = {sql_str(COMPLETE_STATE)}, '{FULL}', if(detailed_state IS NULL, NULL, '{PARTIAL}'))"
+    keys: dict[tuple[str, str, bool], dict[str, int]] = {}
+    for i, r in enumerate(rules):
+        owner, owners = ("banner", r.banners) if r.retailer is None else ("retailer_id", (r.retailer,))
+        medium = "medium" if r.medium_from == "cleansed" else "store_medium"
+        for name in owners:
+            by_state = r.state != ANY
+            keys.setdefault((owner, medium, by_state), {}).setdefault(f"{r.state} {name}" if by_state else name, i)
+    found = []
+    for (owner, medium, by_state), numbers in keys.items():
+        entries = ", ".join(f"{sql_str(key)}, {i}" for key, i in numbers.items())
+        key = f"concat({state}, ' ', {owner})" if by_state else owner
+        found.append(f"CASE WHEN banner_known AND {medium} = {sql_str(PAPER)} THEN try_element_at(map({entries}), {key}) END")
+    return f"coalesce({', '.join([*found, 'NULL'])})"
+
+
+def chosen_condition_sql(rules: Sequence[Rule]) -> str:
+    """SQL: the condition of rule number ``_adj_rule``, each different part written once."""
+    kinds: dict[str, list[int]] = {}
+    texts: dict[str, list[int]] = {}
+    for i, r in enumerate(rules):
+        kinds.setdefault(line_condition_sql(r), []).append(i)
+        texts.setdefault(r.match() if r.match else "true", []).append(i)
+
+    def choose(conditions: dict[str, list[int]]) -> str:
+        *others, last = sorted(conditions, key=lambda c: len(conditions[c]))
+        tests = " ".join(f"WHEN _adj_rule IN ({', '.join(map(str, conditions[c]))}) THEN {c}" for c in others)
+        return f"(CASE {tests} ELSE {last} END)" if others else f"({last})"
+
+    return f"{choose(kinds)} AND {choose(texts)}"
 
 
 def net_adjacent_coupons(work: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Apply a group of rules whose scopes do not overlap, as one simultaneous update.
 
     ``work`` must carry the receipt facts and the next-line columns of
-    :func:`tillroll.operators.context.with_next_line_context`. The hit is
-    computed first and every column is assigned from the values before the
-    update, so the flag is never tested against the new total.
+    :func:`tillroll.operators.context.with_next_line_context`. Each line is tested
+    by the one rule of its receipt. The hit is computed first and every column is
+    assigned from the values before the update, so the flag is never tested
+    against the new total.
     """
-    in_scope, hit = fused_sql(rules)
+    hit = f"coalesce(_adj_rule IS NOT NULL AND {COUPON_FITS} AND {chosen_condition_sql(rules)}, false)" if rules else "false"
     label = sql_str(schemas.LINE_ITEM_ORDER)
     return work.selectExpr(
-        "*", f"({in_scope}) AND item_order IS NOT NULL AS _adj_scope", f"{hit} AS _adj_hit"
-    ).selectExpr(
+        "*", f"CASE WHEN item_order IS NOT NULL THEN {rule_number_sql(rules)} END AS _adj_rule"
+    ).selectExpr("*", f"{hit} AS _adj_hit").selectExpr(
         *[c for c in work.columns if c not in ("gross_total", "is_promo_adj", "promo_adj_type")],
-        "CASE WHEN _adj_scope AND _adj_hit THEN gross_total + next_ext ELSE gross_total END AS gross_total",
-        "CASE WHEN _adj_scope THEN _adj_hit ELSE is_promo_adj END AS is_promo_adj",
-        f"CASE WHEN _adj_scope THEN (CASE WHEN _adj_hit THEN {label} END) ELSE promo_adj_type END AS promo_adj_type",
+        "CASE WHEN _adj_hit THEN gross_total + next_ext ELSE gross_total END AS gross_total",
+        "CASE WHEN _adj_rule IS NOT NULL THEN _adj_hit ELSE is_promo_adj END AS is_promo_adj",
+        f"CASE WHEN _adj_hit THEN {label} WHEN _adj_rule IS NULL THEN promo_adj_type END AS promo_adj_type",
     )
 
 
+def any_scope(rules: Sequence[Rule]) -> Column:
+    """Whether the line's receipt is in the scope of one of the rules."""
+    return F.expr(any_of([scope_sql(r) for r in rules]))
+
+
 def rule_result(work: DataFrame, rule: Rule) -> DataFrame:
     """The rule's own view: its in-scope positioned lines after applying it alone."""
     scoped = work.filter(f"{scope_sql(rule)} AND item_order IS NOT NULL")

@@ -1,11 +1,11 @@
 """Look one and two lines ahead within a receipt.
 
-Lines of a receipt are ordered by ``item_order`` ascending, NULL last. The
-lead is computed inside each ``(receipt_id, seg)`` partition key, which is
-bounded in size (see :mod:`tillroll.operators.ledger`). Only the last two lines
-of a segment need the next segment: for those, a small table of the first two
-lines of every segment is led over the receipt's segments and joined back on
-``(receipt_id, seg)``. The line table is not shuffled again.
+Lines of a receipt are ordered by ``item_order`` ascending, NULL last. They lie
+together by ``(receipt_id, seg)`` (see :mod:`tillroll.operators.ledger`), and the
+lead is computed there. Only where a large receipt is cut do lines need those of
+another task: each segment but the first passes its first two lines to the segment
+before it. These are two rows for each cut, so that no task ever sees a whole large
+receipt, and the line table is not shuffled again.
 """
 
 from __future__ import annotations
@@ -13,68 +13,58 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.ledger import SEGMENT_KEYS
+
 
 def _line_window():
-    return Window.partitionBy("receipt_id", "seg").orderBy(F.col("item_order").asc_nulls_last())
+    return Window.partitionBy(*SEGMENT_KEYS).orderBy(F.col("item_order").asc_nulls_last())
+
+
+def _passed_back(lines: DataFrame, values: list[str]) -> DataFrame:
+    """``receipt_id, seg, _la_s1, _la_s2``: the two lines that follow each segment with another one after it."""
+    place, row = F.row_number().over(_line_window()), F.struct(*values)
+    first = lines.filter("seg > 0").withColumn("_place", place).filter("_place <= 2")
+    heads = first.groupBy(*SEGMENT_KEYS).agg(
+        F.min_by(row, "_place").alias("_la_s1"), F.min_by(F.when(F.col("_place") == 2, row), -F.col("_place")).alias("second"))
+    after = heads.select("receipt_id", (F.col("seg") - 1).alias("seg"), F.col("_la_s1").alias("third"))
+    return heads.join(after, SEGMENT_KEYS, "left").select(
+        "receipt_id", (F.col("seg") - 1).alias("seg"), "_la_s1", F.coalesce("second", "third").alias("_la_s2"))
 
 
-def with_lookahead(df: DataFrame, values: list[str], prefix: str = "next_", prefix2: str = "next2_") -> DataFrame:
+def with_lookahead(
+    df: DataFrame, values: list[str], prefix: str = "next_", prefix2: str = "next2_", source: DataFrame | None = None
+) -> DataFrame:
     """Add ``next_<v>`` (following line) and ``next2_<v>`` (the one after) for each value column.
 
     Values are NULL past the last line of the receipt. Receipts are independent.
+    The lines at cuts are read from ``source`` (default ``df``), a narrower plan of the same lines.
     """
     w = _line_window()
-    row = F.struct(*[F.col(v) for v in values])
-    inner = df.withColumns(
+    row = F.struct(*values)
+    near = df.withColumns({"_la_n1": F.lead(row, 1).over(w), "_la_n2": F.lead(row, 2).over(w)})
+    out = near.join(_passed_back(df if source is None else source, values), SEGMENT_KEYS, "left")
+    out = out.withColumns(
         {
-            "_la_row": row,
-            "_la_n1": F.lead(row, 1).over(w),
-            "_la_n2": F.lead(row, 2).over(w),
-            "_la_has1": F.lead(F.lit(True), 1).over(w),
-            "_la_has2": F.lead(F.lit(True), 2).over(w),
-            "_la_pos": F.row_number().over(w),
+            "_la_next": F.coalesce("_la_n1", "_la_s1"),
+            "_la_next2": F.coalesce("_la_n2", F.when(F.col("_la_n1").isNotNull(), F.col("_la_s1")).otherwise(F.col("_la_s2"))),
         }
     )
-    heads = (
-        inner.filter(F.col("_la_pos") <= 2)
-        .groupBy("receipt_id", "seg")
-        .agg(
-            F.first(F.when(F.col("_la_pos") == 1, F.col("_la_row")), ignorenulls=True).alias("h1"),
-            F.first(F.when(F.col("_la_pos") == 2, F.col("_la_row")), ignorenulls=True).alias("h2"),
-            F.max(F.col("_la_pos") == 2).alias("has_h2"),
-        )
-    )
-    ws = Window.partitionBy("receipt_id").orderBy("seg")
-    following = heads.select(
-        "receipt_id",
-        "seg",
-        F.lead("h1", 1).over(ws).alias("_la_s1"),
-        F.when(F.lead("has_h2", 1).over(ws), F.lead("h2", 1).over(ws))
-        .otherwise(F.lead("h1", 2).over(ws))
-        .alias("_la_s2"),
-    )
-    joined = inner.join(following, ["receipt_id", "seg"], "left")
-    has1 = F.coalesce(F.col("_la_has1"), F.lit(False))
-    has2 = F.coalesce(F.col("_la_has2"), F.lit(False))
-    n1 = F.when(has1, F.col("_la_n1")).otherwise(F.col("_la_s1"))
-    n2 = F.when(has2, F.col("_la_n2")).when(has1, F.col("_la_s1")).otherwise(F.col("_la_s2"))
-    out = joined.withColumns({"_la_next": n1, "_la_next2": n2})
     out = out.withColumns(
         {f"{prefix}{v}": F.col("_la_next").getField(v) for v in values}
         | {f"{prefix2}{v}": F.col("_la_next2").getField(v) for v in values}
     )
-    return out.drop("_la_row", "_la_n1", "_la_n2", "_la_has1", "_la_has2", "_la_pos", "_la_s1", "_la_s2",
-                    "_la_next", "_la_next2")
+    return out.drop("_la_n1", "_la_n2", "_la_s1", "_la_s2", "_la_next", "_la_next2")
 
 
-def with_next_line_context(work: DataFrame) -> DataFrame:
+def with_next_line_context(work: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Add ``ext = qty * amount`` and the next two lines' rsd, qty, type, ext and position.
 
     rsd, qty, amount and type never change during reconciliation, and every
     rule scope selects whole receipts, so this is computed once for all rules.
+    ``source`` may hold the same lines before any adjustment.
     """
-    with_ext = work.withColumn("ext", F.col("qty") * F.col("amount"))
-    return with_lookahead(with_ext, ["rsd", "qty", "type", "ext", "item_order"])
+    with_ext = lambda lines: lines.withColumn("ext", F.col("qty") * F.col("amount"))
+    return with_lookahead(with_ext(work), ["rsd", "qty", "type", "ext", "item_order"], source=with_ext(work if source is None else source))
 
 
 def next_line_context(work: DataFrame) -> DataFrame:

@@ -6,12 +6,12 @@ Each pair carries ``coupon total / item lines``; an item takes the smallest
 such value over its pairs and adds it to its total unless that would make the
 total negative.
 
-Pairs are found without comparing every coupon with every item of a receipt:
-a contained key's first (up to three) characters must occur in the containing
-key, so each key is indexed by every substring of one to three characters and
-joined to the other side's leading characters on ``(receipt_id, gram)``. The
-containment test then runs only on those candidates. The number of index rows
-grows with the length of the text, not with the square of the receipt size.
+An ordinary receipt has a few coupons and some dozen items, which are compared with
+each other. On a receipt where that would be over ``PAIRS`` comparisons, pairs are
+found without them. Each key is indexed by its grams, all its substrings of up to three characters.
+A key contained in another has all its grams there, so it looks up only the one
+that fewest keys of the receipt hold, however many begin alike. The containment
+test then runs on those candidates.
 """
 
 from __future__ import annotations
@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.functions.text import description_key
-from tillroll.operators.keyed import with_keyed_lookup
+from tillroll.operators.keyed import join_receipts, with_keyed_lookup
+from tillroll.sources.checkpoints import staged
 
 FOOD_LION = "food_lion"
 GRAM = 3
+PAIRS = 10_000
 
 
 def keyed_lines(work: DataFrame) -> DataFrame:
@@ -42,53 +44,63 @@ def _grams(key: str, size: int = GRAM) -> Column:
     return F.expr(f"array_distinct(flatten(array({', '.join(per_len)})))")
 
 
+def containment_candidates(inner: DataFrame, outer: DataFrame, inner_key: str, outer_key: str) -> DataFrame:
+    """(receipt_id, inner_key, outer_key) where outer's key holds the gram of inner's that fewest outer keys hold."""
+    index = outer.select("receipt_id", outer_key, F.explode(_grams(outer_key)).alias("gram"))
+    held = index.groupBy("receipt_id", "gram").agg(F.count(F.lit(1)).alias("keys"))
+    longest = F.filter(_grams(inner_key), lambda g: F.char_length(g) == F.least(F.char_length(inner_key), F.lit(GRAM)))
+    own = inner.select("receipt_id", inner_key, F.explode(longest).alias("gram")).join(held, ["receipt_id", "gram"], "left")
+    fewest = F.struct(F.coalesce("keys", F.lit(0)), "gram")
+    probe = own.groupBy("receipt_id", inner_key).agg(F.min_by("gram", fewest).alias("gram"))
+    return probe.join(index, ["receipt_id", "gram"]).select("receipt_id", inner_key, outer_key)
+
+
 def _contained_pairs(inner: DataFrame, outer: DataFrame, inner_key: str, outer_key: str) -> DataFrame:
     """(receipt_id, inner_key, outer_key) where outer's key contains inner's."""
-    probe = inner.select("receipt_id", inner_key, F.left(F.col(inner_key), F.lit(GRAM)).alias("gram"))
-    index = outer.select("receipt_id", outer_key, F.explode(_grams(outer_key)).alias("gram"))
-    return (
-        probe.join(index, ["receipt_id", "gram"])
-        .filter(F.col(outer_key).contains(F.col(inner_key)))
-        .select("receipt_id", inner_key, outer_key)
-    )
+    return containment_candidates(inner, outer, inner_key, outer_key).filter(F.col(outer_key).contains(F.col(inner_key)))
+
 
+def coupon_receipts(lines: DataFrame, coupon_banner: str = FOOD_LION) -> DataFrame:
+    """``receipt_id`` of extracted lines that are coupons of the named raw banner."""
+    return lines.filter((F.col("type") == "Coupon") & (F.col("banner") == coupon_banner)).select("receipt_id")
 
-def description_discounts(keyed: DataFrame, coupon_banner: str = FOOD_LION) -> DataFrame:
+
+def description_discounts(keyed: DataFrame, coupon_banner: str = FOOD_LION, pairs: int = PAIRS) -> DataFrame:
     """(receipt_id, coupon_key, item_key, coupon_total, item_lines, discount).
 
     ``keyed`` is the line table with ``key`` and the raw line banner
     ``raw_banner``. Coupon totals come from coupon lines of the named raw
     banner; item line counts from item lines of any banner.
     """
-    coupons = (
+    coupons = staged(
         keyed.filter((F.col("type") == "Coupon") & (F.col("raw_banner") == coupon_banner) & F.col("key").isNotNull())
         .groupBy("receipt_id", F.col("key").alias("coupon_key"))
-        .agg(F.sum("gross_total").alias("coupon_total"))
+        .agg(F.sum("gross_total").alias("coupon_total")),
+        "coupon-keys",
     )
-    # Only receipts with such coupons can pair; the semi-join comes first so that
-    # adaptive execution can broadcast the (usually small) receipt list at run time.
-    items = (
-        keyed.filter((F.col("type") == "Item") & F.col("key").isNotNull())
-        .join(coupons.select("receipt_id").distinct(), "receipt_id", "left_semi")
+    # Only receipts with such coupons can pair.
+    items = staged(
+        join_receipts(keyed.filter((F.col("type") == "Item") & F.col("key").isNotNull()), coupons.select("receipt_id").distinct())
         .groupBy("receipt_id", F.col("key").alias("item_key"))
-        .agg(F.count(F.lit(1)).alias("item_lines"))
-    )
-    pairs = (
-        _contained_pairs(items, coupons, "item_key", "coupon_key")
-        .unionByName(_contained_pairs(coupons, items, "coupon_key", "item_key"))
-        .distinct()
+        .agg(F.count(F.lit(1)).alias("item_lines")),
+        "item-keys",
     )
-    return (
-        pairs.join(coupons, ["receipt_id", "coupon_key"])
-        .join(items, ["receipt_id", "item_key"])
-        .select(
-            "receipt_id",
-            "coupon_key",
-            "item_key",
-            "coupon_total",
-            "item_lines",
-            F.try_divide(F.col("coupon_total"), F.col("item_lines").cast("double")).alias("discount"),
-        )
+    keys = lambda side, name: side.groupBy("receipt_id").agg(F.count(F.lit(1)).alias(name))
+    large = staged(keys(coupons, "c").join(keys(items, "i"), "receipt_id").filter(F.col("c") * F.col("i") > pairs).select("receipt_id"), "many-keys")
+    few = coupons if large.isEmpty() else coupons.join(large, "receipt_id", "left_anti")
+    item, coupon = F.col("item_key"), F.col("coupon_key")
+    found = few.join(items, "receipt_id").filter(item.contains(coupon) | coupon.contains(item))
+    if not large.isEmpty():
+        c, i = coupons.join(large, "receipt_id", "left_semi"), items.join(large, "receipt_id", "left_semi")
+        either = _contained_pairs(i, c, "item_key", "coupon_key").unionByName(_contained_pairs(c, i, "coupon_key", "item_key"))
+        found = found.unionByName(either.distinct().join(c, ["receipt_id", "coupon_key"]).join(i, ["receipt_id", "item_key"]))
+    return found.select(
+        "receipt_id",
+        "coupon_key",
+        "item_key",
+        "coupon_total",
+        "item_lines",
+        F.try_divide(F.col("coupon_total"), F.col("item_lines").cast("double")).alias("discount"),
     )
 
 
@@ -109,7 +121,7 @@ def apply_description_discounts(
     """
     keyed = keyed_lines(work)
     keyed_base = keyed if base is None else keyed_lines(base)
-    d = item_discounts(description_discounts(keyed_base, coupon_banner))
+    d = staged(item_discounts(description_discounts(keyed_base, coupon_banner)), "item-discounts")
     looked = with_keyed_lookup(keyed, d, "key", ["d"], prefix="_fl_", source=keyed_base)
     matched = (F.col("type") == "Item") & F.col("_fl_d").isNotNull()
     g = F.col("gross_total")

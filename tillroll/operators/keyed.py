@@ -1,7 +1,7 @@
 """Bring per-receipt facts back to lines without shuffling the line table again.
 
-The working ledger is hash-partitioned on ``(receipt_id, seg)``, a bounded
-slice of one receipt. A per-receipt value (a total) or a value per receipt and
+The working ledger lies hash-partitioned on ``(receipt_id, seg)``, a receipt or a
+segment of a large one. A per-receipt value (a total) or a value per receipt and
 text (a discount per description) is computed on small pre-aggregated tables,
 spread onto the receipt's segments, and joined back on ``(receipt_id, seg)``,
 which the line side already satisfies. A receipt with millions of lines is
@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.ledger import with_segment
+from tillroll.operators.ledger import SEGMENT_KEYS
 
-SEGMENT_KEYS = ["receipt_id", "seg"]
+SPREAD = 64  # parts that a receipt's lines are dealt into where they are not staged by segment
 
 
 def with_receipt_totals(work: DataFrame, sums: dict[str, Column], source: DataFrame | None = None) -> DataFrame:
@@ -34,7 +34,8 @@ def with_receipt_totals(work: DataFrame, sums: dict[str, Column], source: DataFr
 
 def join_receipts(lines: DataFrame, receipts: DataFrame) -> DataFrame:
     """Lines, with ``seg``, of the receipts in ``receipts``, with its columns; it has one row per ``receipt_id``."""
-    lines = lines if "seg" in lines.columns else with_segment(lines)
+    if "seg" not in lines.columns:
+        lines = lines.withColumn("seg", F.coalesce(F.pmod("item_order", F.lit(SPREAD)), F.lit(0)).cast("long"))
     return lines.join(lines.select(*SEGMENT_KEYS).distinct().join(receipts, "receipt_id"), SEGMENT_KEYS)
 
 
@@ -50,11 +51,12 @@ def with_keyed_lookup(
 
     ``keyed`` has one row per ``(receipt_id, key)``. Each segment receives a
     map of only the keys its own lines carry, so the map is bounded by the
-    segment size. Lines whose key has no row get NULL. The segment keys are
+    segment size. Other receipts' lines don't leave their place. Lines whose key has no row get NULL. The segment keys are
     read from ``source`` (default ``work``), a narrower plan of the same lines.
     """
     src = work if source is None else source
-    seg_keys = src.filter(F.col(key).isNotNull()).select(*SEGMENT_KEYS, key).distinct()
+    of_receipts = join_receipts(src.filter(F.col(key).isNotNull()), keyed.select("receipt_id").distinct())
+    seg_keys = of_receipts.select(*SEGMENT_KEYS, key).distinct()
     maps = (
         seg_keys.join(keyed.select("receipt_id", key, *values), ["receipt_id", key])
         .groupBy(*SEGMENT_KEYS)

@@ -1,15 +1,14 @@
 """Load the ledger: collapse repeated lines, quarantine clashing receipts,
 attach each receipt's header facts.
 
-Partitioning. The line table is shuffled exactly once, on ``(receipt_id, seg)``
-where ``seg = item_order div SEGMENT_SIZE``. Once clashing receipts are
-quarantined, ``(receipt_id, item_order)`` is unique, so no partition key holds
-more than ``SEGMENT_SIZE`` lines plus one NULL-position line. A placeholder
-receipt that collects a large share of all lines is therefore spread over many
-tasks instead of landing on one. Everything that is per receipt (headers,
-quarantine, totals) is computed on small per-segment tables and joined back on
-``(receipt_id, seg)``, which the line side already satisfies without another
-exchange.
+Partitioning. The full line table is shuffled once, on ``(receipt_id, seg)``, and
+written in that partitioning; every later step reads the columns that it needs from
+there and joins or sorts them where they lie. Nearly all receipts are whole: their
+``seg`` is 0. Only a receipt of more than ``LARGE_RECEIPT`` lines, such as a
+placeholder that collects a large share of all lines, is cut into segments at
+positions that leave about as many lines in each, however far its positions lie
+apart. Everything that is per receipt (headers, quarantine, totals) is computed on
+small tables and joined back on ``(receipt_id, seg)``.
 """
 
 from __future__ import annotations
@@ -18,26 +17,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import schemas
+from tillroll.sources.checkpoints import staged, staged_by
 
-SEGMENT_SIZE = 1024
-# Segment of the line without a position; sorts after every real segment.
-NULL_SEGMENT = 2**63 - 1
+LARGE_RECEIPT = 100_000
+SEGMENT_KEYS = ["receipt_id", "seg"]
 BANNER_BROADCAST_MAX_ROWS = 100_000
+RECEIPTS_BROADCAST = 2_000_000  # ids of receipts that may be broadcast
 
 # Line columns copied to the ledger unchanged (gross_total is copied twice).
 _PASSTHROUGH = ["rsd", "rin", "gtin", "qty", "amount", "type", "form", "savings",
                 "uom", "uom_amount", "sold_by"]
 
 
-def with_segment(lines: DataFrame, size: int = SEGMENT_SIZE) -> DataFrame:
-    return lines.withColumn(
-        "seg", F.coalesce(F.expr(f"item_order div {int(size)}"), F.lit(NULL_SEGMENT).cast("long"))
-    )
-
-
-def distinct_lines(lines: DataFrame, size: int = SEGMENT_SIZE) -> DataFrame:
-    """Exact repeated rows count once; rows are hash-partitioned by (receipt_id, seg)."""
-    return with_segment(lines, size).repartition("receipt_id", "seg").dropDuplicates()
+def small_dimension(df: DataFrame, max_rows: int = BANNER_BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast hint for a dimension whose row count is checked first."""
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def position_clashes(lines: DataFrame) -> DataFrame:
@@ -46,31 +40,59 @@ def position_clashes(lines: DataFrame) -> DataFrame:
     ``lines`` must already be distinct. Two NULL positions count as shared.
     """
     return (
-        lines.groupBy("receipt_id", "seg", "item_order")
+        lines.groupBy(*(c for c in (*SEGMENT_KEYS, "item_order") if c in lines.columns))
         .agg(F.count(F.lit(1)).alias("lines"))
         .filter(F.col("lines") > 1)
-        .drop("seg")
+        .select("receipt_id", "item_order", "lines")
     )
 
 
-def small_dimension(df: DataFrame, max_rows: int = BANNER_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint for a dimension whose row count is checked first."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+def large_receipts(lines: DataFrame, size: int) -> DataFrame:
+    """``receipt_id, cuts, lines`` of receipts with more than ``size`` lines, in a staged table, mostly empty.
+
+    ``cuts`` are the positions where the receipt's next segment begins. They come from a
+    range partitioning of the positions alone.
+    """
+    counts = staged(lines.groupBy("receipt_id").agg(F.count("*").alias("lines")).filter(F.col("lines") > size), "large-receipts")
+    total = counts.agg(F.sum("lines")).first()[0]
+    if total is None:
+        return counts.select("receipt_id", F.array().cast("array<long>").alias("cuts"), "lines")
+    positions = lines.select("receipt_id", "item_order").dropna().join(small_dimension(counts), "receipt_id")
+    dealt = positions.repartitionByRange(-(-total // size), "receipt_id", "item_order").withColumn("part", F.spark_partition_id())
+    first = dealt.groupBy("receipt_id", "part").agg(F.min("item_order").alias("first"))
+    cuts = first.groupBy("receipt_id").agg(F.sort_array(F.collect_list("first")).alias("cuts"))
+    return staged(
+        counts.join(cuts, "receipt_id", "left")
+        .select("receipt_id", F.coalesce(F.expr("slice(cuts, 2, size(cuts))"), F.array().cast("array<long>")).alias("cuts"), "lines"),
+        "receipt-cuts",
+    )
+
+
+def with_segment(lines: DataFrame, large: DataFrame) -> DataFrame:
+    """Add ``seg``: 0, or the segment of a large receipt; lines without a position are in its last."""
+    cut = lines.join(small_dimension(large.select("receipt_id", "cuts")), "receipt_id", "left")
+    passed = "CASE WHEN item_order IS NULL THEN size(cuts) ELSE size(filter(cuts, c -> c <= item_order)) END"
+    return cut.withColumn("seg", F.expr(f"CASE WHEN cuts IS NULL THEN 0L ELSE CAST({passed} AS BIGINT) END")).drop("cuts")
+
+
+def distinct_lines(lines: DataFrame, size: int = LARGE_RECEIPT) -> DataFrame:
+    """The lines with ``seg``, staged by receipt and segment; exact repeated rows count once."""
+    segmented = with_segment(lines, large_receipts(lines, size))
+    return staged_by(segmented, "lines", SEGMENT_KEYS, ["item_order"], prepare=lambda df: df.dropDuplicates())
 
 
 def receipt_facts(
-    segments: DataFrame,
+    receipts: DataFrame,
     receipt_banners: DataFrame,
     receipt_stores: DataFrame,
     banners: DataFrame,
     tags: DataFrame,
-    quarantined: DataFrame,
     tag: str = "target_special_promo",
 ) -> DataFrame:
-    """One row per (receipt_id, seg) with every per-receipt fact the rules test.
+    """``receipts`` with every fact of their headers that the rules test.
 
     Columns: banner and medium (cleansed), store_medium, detailed_state,
-    transaction_dt, banner_known, retailer_id, tagged, quarantined.
+    transaction_dt, banner_known, retailer_id, tagged.
     """
     rb = receipt_banners.select("receipt_id", "banner", "medium")
     rs = receipt_stores.select(
@@ -85,7 +107,6 @@ def receipt_facts(
         .distinct()
         .withColumn("tagged", F.lit(True))
     )
-    q = quarantined.select("receipt_id").distinct().withColumn("quarantined", F.lit(True))
     dim = small_dimension(
         banners.select(
             F.col("key").alias("banner"),
@@ -94,14 +115,12 @@ def receipt_facts(
         )
     )
     return (
-        segments.join(rb, "receipt_id", "left")
+        receipts.join(rb, "receipt_id", "left")
         .join(rs, "receipt_id", "left")
         .join(tagged, "receipt_id", "left")
-        .join(q, "receipt_id", "left")
         .join(dim, "banner", "left")
         .select(
-            "receipt_id",
-            "seg",
+            *receipts.columns,
             "banner",
             "medium",
             "store_medium",
@@ -110,7 +129,6 @@ def receipt_facts(
             F.coalesce("banner_known", F.lit(False)).alias("banner_known"),
             "retailer_id",
             F.coalesce("tagged", F.lit(False)).alias("tagged"),
-            F.coalesce("quarantined", F.lit(False)).alias("quarantined"),
         )
     )
 
@@ -121,7 +139,8 @@ def ledger_lines(
     receipt_stores: DataFrame,
     banners: DataFrame,
     tags: DataFrame,
-    size: int = SEGMENT_SIZE,
+    size: int = LARGE_RECEIPT,
+    receipts: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Working ledger and quarantine report.
 
@@ -129,15 +148,24 @@ def ledger_lines(
     banner (``raw_banner``) and the receipt facts of :func:`receipt_facts`.
     The quarantine report has one row per clashing position of a quarantined
     receipt: ``receipt_id, item_order, lines, reason``.
+
+    With ``receipts`` (one ``receipt_id`` a row), only their lines are loaded. Up to
+    ``RECEIPTS_BROADCAST`` ids are broadcast to the scan, so that no other line is
+    shuffled; more of them choose among the receipts once the lines lie by receipt.
     """
+    if receipts is not None:
+        receipts = staged(receipts.distinct(), "chosen-receipts")
+        if receipts.count() <= RECEIPTS_BROADCAST:
+            lines, receipts = lines.join(F.broadcast(receipts), "receipt_id", "left_semi"), None
     distinct = distinct_lines(lines, size)
-    clashes = position_clashes(distinct)
-    segments = distinct.select("receipt_id", "seg").distinct()
-    facts = receipt_facts(segments, receipt_banners, receipt_stores, banners, tags, clashes)
+    clashes = staged(position_clashes(distinct), "clashes")
+    keys = distinct.select(*SEGMENT_KEYS).distinct().join(clashes.select("receipt_id").distinct(), "receipt_id", "left_anti")
+    if receipts is not None:
+        keys = keys.join(receipts, "receipt_id", "left_semi")
+    facts = staged_by(receipt_facts(keys, receipt_banners, receipt_stores, banners, tags), "receipt_facts", SEGMENT_KEYS)
     work = (
         distinct.withColumnRenamed("banner", "raw_banner")
-        .join(facts, ["receipt_id", "seg"], "inner")
-        .filter(~F.col("quarantined"))
+        .join(facts, SEGMENT_KEYS, "inner")
         .select(
             "receipt_id",
             "item_order",
@@ -179,20 +207,24 @@ def to_ledger(work: DataFrame) -> DataFrame:
 LINE_LIMITS = {"rsd": 1500, "rin": 80, "gtin": 80, "type": 40, "form": 8, "uom": 8, "sold_by": 150}
 
 
-def held_back(lines: DataFrame) -> DataFrame:
+def held_back(lines: DataFrame, receipt_banners: DataFrame) -> DataFrame:
     """Lines that the ledger load quarantines or that exceed a column limit, complete and with the reason.
 
     All lines of a quarantined receipt appear; ``clashes`` marks those that share
-    their position with a different line. Exact repeats count once.
+    their position with a different line. ``too_long`` names the ledger's columns, so that
+    ``banner`` is the cleansed one. Exact repeats count once.
     """
     lines = lines.distinct()
     same = lines.groupBy("receipt_id", "item_order").count().filter("count > 1")
     clashing = same.select(F.col("receipt_id").alias("_r"), F.col("item_order").alias("_o"))
     receipts = same.select(F.col("receipt_id").alias("_q")).distinct()
-    too_long = F.array_compact(F.array(*(F.when(F.char_length(c) > n, F.lit(c)) for c, n in sorted(LINE_LIMITS.items()))))
+    over = {c: F.char_length(c) > n for c, n in LINE_LIMITS.items()} | {"banner": F.col("_b").isNotNull()}
+    too_long = F.array_compact(F.array(*(F.when(over[c], F.lit(c)) for c in sorted(over))))
+    banners = receipt_banners.filter(F.char_length("banner") > schemas.LENGTH_LIMITS["banner"]).select(F.col("receipt_id").alias("_b"))
     return (
         lines.join(clashing, (F.col("receipt_id") == F.col("_r")) & F.col("item_order").eqNullSafe(F.col("_o")), "left")
         .join(receipts, F.col("receipt_id") == F.col("_q"), "left")
+        .join(banners, F.col("receipt_id") == F.col("_b"), "left")
         .select(*lines.columns, F.col("_q").isNotNull().alias("quarantined"), F.col("_r").isNotNull().alias("clashes"),
                 too_long.alias("too_long"))
         .filter(F.col("quarantined") | (F.size("too_long") > 0))

@@ -50,11 +50,11 @@ def with_basket_totals(
     """Add ``_cvs_c`` and ``_cvs_t`` (coupon and item totals, 0 when none) to scope receipts' lines.
 
     Totals are summed over ``source`` (default ``work``): the same lines with
-    the same totals, in a plan without the lookahead columns.
+    the same totals. Only scope receipts' lines are read for them.
     """
     s = in_scope(**scope)
     scoped = work.withColumn("_cvs_scope", s)
-    src = None if source is None else source.filter(s)
+    src = (work if source is None else source).filter(s)
     coupon = F.when(
         s & (F.col("type") == "Coupon") & F.col("rsd").isin(texts), F.col("gross_total")
     )

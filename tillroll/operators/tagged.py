@@ -23,11 +23,15 @@ def markdown_ratio() -> Column:
     return F.round(F.try_divide(F.col("amount") - F.col("savings"), F.col("amount")), 2)
 
 
+def in_scope(banner: str = BANNER) -> Column:
+    """Whether the receipt has the tag and the banner."""
+    return F.col("tagged") & (F.col("banner") == banner)
+
+
 def markdown_candidate(banner: str = BANNER) -> Column:
     """Tagged receipt of the banner with a printed price below the unit price."""
     return (
-        F.col("tagged")
-        & (F.col("banner") == banner)
+        in_scope(banner)
         & (F.col("savings") < F.col("amount"))
         & (F.col("amount") != 0)
     )

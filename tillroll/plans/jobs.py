@@ -7,9 +7,10 @@ its own; the operators they call are in :mod:`tillroll.operators`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll import schemas
 from tillroll.operators import adjacent, description, proration, stacked, tagged
 from tillroll.functions.text import sql_str
 from tillroll.operators.adjacent import (
@@ -18,25 +19,31 @@ from tillroll.operators.adjacent import (
     hit_sql,
     rule_named,
     rule_result,
+    scope_of,
     scope_names_sql,
     scope_sql,
 )
-from tillroll.operators.ledger import ledger_lines, to_ledger, with_segment
-from tillroll.plans.reconcile import adjustment_trace, prepared, reconcile
+from tillroll.operators.ledger import ledger_lines, to_ledger
+from tillroll.plans.reconcile import adjustment_trace, prepared, receipts_where, reconcile
+from tillroll.sources.checkpoints import fresh_folder
 from tillroll.sources.inputs import read_inputs, read_table
-from tillroll.sources.sinks import length_violations, sorted_for_skipping
+from tillroll.sources.sinks import length_violations, read_stored, write_ledger
 
 TOP_TEXTS = 20
 # Buckets of the first top-k round; each keeps its own best texts per rule.
 TEXT_BUCKETS = 64
 
 
-def _ctx(spark: SparkSession, region: str) -> DataFrame:
-    return prepared(read_inputs(spark, region))[0]
+def _loaded(spark: SparkSession, region: str, scope: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """(context, base) of the region's receipts, or of those whose header facts fulfil ``scope``."""
+    inputs = read_inputs(spark, region)
+    return prepared(inputs, None if scope is None else receipts_where(inputs, scope))[:2]
 
 
-def _base(spark: SparkSession, region: str) -> DataFrame:
-    return prepared(read_inputs(spark, region))[1]
+def _described(spark: SparkSession, region: str) -> DataFrame:
+    """The loaded lines of receipts with coupons that are matched by description."""
+    inputs = read_inputs(spark, region)
+    return prepared(inputs, description.coupon_receipts(inputs.lines))[1]
 
 
 def load_ledger(spark: SparkSession, region: str) -> DataFrame:
@@ -46,12 +53,10 @@ def load_ledger(spark: SparkSession, region: str) -> DataFrame:
     return to_ledger(work)
 
 
-def validate_line_keys(spark: SparkSession, region: str) -> DataFrame:
+def line_key_report(lines: DataFrame) -> DataFrame:
     """Receipts with repeated rows, clashing positions or lines without a position."""
-    lines = with_segment(read_table(spark, region, "basket_lines"))
-    cols = [c for c in lines.columns if c != "seg"]
-    per_row = lines.groupBy(*cols, "seg").agg(F.count(F.lit(1)).alias("copies"))
-    per_pos = per_row.groupBy("receipt_id", "seg", "item_order").agg(
+    per_row = lines.groupBy(*schemas.LINE_SCHEMA.names).agg(F.count(F.lit(1)).alias("copies"))
+    per_pos = per_row.groupBy("receipt_id", "item_order").agg(
         F.count(F.lit(1)).alias("distinct_lines"), F.sum(F.col("copies") - 1).alias("repeats")
     )
     return (
@@ -68,21 +73,26 @@ def validate_line_keys(spark: SparkSession, region: str) -> DataFrame:
     )
 
 
+def validate_line_keys(spark: SparkSession, region: str) -> DataFrame:
+    """The line-key report of the region's lines."""
+    return line_key_report(read_table(spark, region, "basket_lines"))
+
+
 def next_line_context(spark: SparkSession, region: str) -> DataFrame:
     """Each ledger line with the line printed after it."""
-    return _ctx(spark, region).select(
+    return _loaded(spark, region)[0].select(
         "receipt_id", "item_order", "ext", "next_rsd", "next_qty", "next_type", "next_ext"
     )
 
 
 def description_discounts(spark: SparkSession, region: str) -> DataFrame:
     """Food Lion coupon keys paired with the item keys they contain or sit inside."""
-    return description.description_discounts(description.keyed_lines(_base(spark, region)))
+    return description.description_discounts(description.keyed_lines(_described(spark, region)))
 
 
 def food_lion_description_match(spark: SparkSession, region: str) -> DataFrame:
     """Food Lion description matching applied alone to the loaded ledger."""
-    out = description.apply_description_discounts(_base(spark, region))
+    out = description.apply_description_discounts(_described(spark, region))
     return out.filter("_fl_hit").select(
         "receipt_id", "item_order", "rsd", "promo_adj_amt", "gross_total", "is_promo_adj", "promo_adj_type"
     )
@@ -90,7 +100,7 @@ def food_lion_description_match(spark: SparkSession, region: str) -> DataFrame:
 
 def target_tagged_repricing(spark: SparkSession, region: str) -> DataFrame:
     """Target tagged repricing applied alone to the loaded ledger."""
-    out = tagged.reprice_tagged(_base(spark, region))
+    out = tagged.reprice_tagged(_loaded(spark, region, tagged.in_scope())[1])
     return out.filter("_tg_hit").select(
         "receipt_id", "item_order", "amount", "savings", "qty", "gross_total", "promo_adj_type", "is_promo_adj"
     )
@@ -98,19 +108,19 @@ def target_tagged_repricing(spark: SparkSession, region: str) -> DataFrame:
 
 def basket_coupon_totals(spark: SparkSession, region: str) -> DataFrame:
     """Whitelisted basket coupon and item totals of in-scope paper CVS receipts."""
-    return proration.basket_coupon_totals(_base(spark, region))
+    return proration.basket_coupon_totals(_loaded(spark, region, proration.in_scope())[1])
 
 
 def cvs_basket_proration(spark: SparkSession, region: str) -> DataFrame:
     """CVS basket proration applied alone to the loaded ledger."""
-    out = proration.prorate_basket_coupons(_base(spark, region))
+    out = proration.prorate_basket_coupons(_loaded(spark, region, proration.in_scope())[1])
     return out.filter("_cvs_hit").select(
         "receipt_id", "item_order", "promo_adj_amt", "gross_total", "is_promo_adj", "promo_adj_type"
     )
 
 
 def _stacked_lines(spark: SparkSession, region: str) -> DataFrame:
-    return stacked.with_stack_and_net(_ctx(spark, region).filter(stacked.in_scope()))
+    return stacked.with_stack_and_net(_loaded(spark, region, stacked.in_scope())[0])
 
 
 def stacked_coupon_net(spark: SparkSession, region: str) -> DataFrame:
@@ -120,12 +130,12 @@ def stacked_coupon_net(spark: SparkSession, region: str) -> DataFrame:
 
 def exact_description_unit_discounts(spark: SparkSession, region: str) -> DataFrame:
     """Per-unit discounts from coupons that exactly repeat an item's description."""
-    return stacked.coupon_unit_discounts(_base(spark, region))
+    return stacked.coupon_unit_discounts(_loaded(spark, region, stacked.in_scope())[1])
 
 
 def stacked_coupon_netting(spark: SparkSession, region: str) -> DataFrame:
     """Stacked-coupon netting applied alone, written back with its labels."""
-    ctx, base, _ = prepared(read_inputs(spark, region))
+    ctx, base = _loaded(spark, region, stacked.in_scope())
     out = stacked.net_stacked_coupons(ctx, base)
     return out.filter("_st_scope").select(
         "receipt_id", "item_order", "gross_total", "is_promo_adj", "promo_adj_type"
@@ -134,15 +144,14 @@ def stacked_coupon_netting(spark: SparkSession, region: str) -> DataFrame:
 
 def adjacent_rules_all(spark: SparkSession, region: str) -> DataFrame:
     """All final-stage adjacent rules applied together; in-scope positioned lines."""
-    ctx = _ctx(spark, region)
-    in_scope, _ = adjacent.fused_columns(FINAL_RULES)
-    return adjacent.net_adjacent_coupons(ctx, FINAL_RULES).filter(
-        in_scope & F.col("item_order").isNotNull()
-    ).select("receipt_id", "item_order", "gross_total", "is_promo_adj", "promo_adj_type")
+    ctx, _ = _loaded(spark, region, adjacent.any_scope(FINAL_RULES))
+    return adjacent.net_adjacent_coupons(ctx, FINAL_RULES).filter("item_order IS NOT NULL").select(
+        "receipt_id", "item_order", "gross_total", "is_promo_adj", "promo_adj_type")
 
 
 def _rule(spark: SparkSession, region: str, name: str) -> DataFrame:
-    return rule_result(_ctx(spark, region), rule_named(name))
+    rule = rule_named(name)
+    return rule_result(_loaded(spark, region, scope_of(rule))[0], rule)
 
 
 def rule_publix(spark, region):
@@ -267,12 +276,12 @@ def line_adjustment_trace(spark: SparkSession, region: str) -> DataFrame:
 
 def rule_scope_overlaps(spark: SparkSession, region: str) -> DataFrame:
     """Ledger lines inside two or more rule scopes."""
-    return adjacent.scope_overlaps(_ctx(spark, region), ALL_RULES)
+    return adjacent.scope_overlaps(_loaded(spark, region, adjacent.any_scope(ALL_RULES))[1], ALL_RULES)
 
 
 def rule_coverage(spark: SparkSession, region: str) -> DataFrame:
     """In-scope lines, hits and coupon value moved per rule, in one pass over the ledger."""
-    ctx = _ctx(spark, region)
+    ctx, _ = _loaded(spark, region, adjacent.any_scope(ALL_RULES))
     aggs = []
     for r in ALL_RULES:
         s = f"({scope_sql(r)}) AND item_order IS NOT NULL"
@@ -289,7 +298,7 @@ def rule_coverage(spark: SparkSession, region: str) -> DataFrame:
 
 def unmatched_rule_coupons(spark: SparkSession, region: str) -> DataFrame:
     """In-scope coupon lines that the line above did not net, per rule."""
-    ctx = _ctx(spark, region)
+    ctx, _ = _loaded(spark, region, adjacent.any_scope(ALL_RULES))
     coupons = ctx.filter(F.col("type") == "Coupon").selectExpr(
         f"explode({scope_names_sql(ALL_RULES)}) AS rule", "receipt_id", "item_order", "rsd", "ext"
     )
@@ -337,5 +346,7 @@ def check_ledger_limits(spark: SparkSession, region: str) -> DataFrame:
 
 
 def ledger_sorted_layout(spark: SparkSession, region: str) -> DataFrame:
-    """The final ledger in its stored layout: sorted within files for data skipping."""
-    return sorted_for_skipping(reconcile_receipts(spark, region))
+    """The final ledger, stored for data skipping and read back."""
+    path = fresh_folder(spark, "ledger")
+    write_ledger(reconcile_receipts(spark, region), path)
+    return read_stored(spark, path)

@@ -7,16 +7,16 @@ would overload one task, and profile the thresholds of the rules.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import tagged
 from tillroll.operators.adjacent import rule_named, scope_of
 from tillroll.operators.adjacent import SHOPRITE_PREFIXES
-from tillroll.operators.ledger import held_back, ledger_lines, small_dimension, to_ledger, with_segment
+from tillroll.operators.ledger import held_back, ledger_lines, small_dimension, to_ledger
 from tillroll.operators.proration import FIRST_DAY, LAST_DAY, PAPER
 from tillroll.functions.text import starts_any
-from tillroll.plans.reconcile import prepared
+from tillroll.plans.reconcile import prepared, receipts_where
 from tillroll.sources.inputs import read_inputs, read_table
 
 OVERSIZED_LINES = 500
@@ -87,12 +87,10 @@ def medium_disagreement(spark: SparkSession, region: str) -> DataFrame:
 def oversized_receipts(spark: SparkSession, region: str, max_lines: int = OVERSIZED_LINES) -> DataFrame:
     """Receipts with more distinct lines than ``max_lines``: placeholders and other outliers.
 
-    Repeats are collapsed per (receipt, position segment) first, so the count
-    of a huge receipt is spread over many tasks.
+    Repeats are collapsed first, and counts are summed before they meet, so the
+    count of a huge receipt is spread over many tasks.
     """
-    lines = with_segment(_t(spark, region, "basket_lines"))
-    cols = [c for c in lines.columns if c != "seg"]
-    distinct = lines.groupBy(*cols, "seg").agg(F.lit(1).alias("one"))
+    distinct = _t(spark, region, "basket_lines").distinct()
     per = distinct.groupBy("receipt_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.min("extracted_at").alias("first_extracted"),
@@ -119,25 +117,28 @@ def printed_total_mismatch(spark: SparkSession, region: str) -> DataFrame:
     )
 
 
-def delay_days(extracted_at, transaction_dt):
-    """Whole days from midnight UTC of the purchase date to the extraction, rounded down."""
-    seconds = F.unix_seconds(extracted_at) - F.unix_date(transaction_dt).cast("long") * F.lit(86400)
-    return F.floor(seconds / F.lit(86400)).cast("long")
+def extraction_day(extracted_at: Column) -> Column:
+    """Days from 1970 to the extraction, in UTC."""
+    return F.floor(F.unix_seconds(extracted_at) / F.lit(86400)).cast("long")
 
 
-def late_line_counts(lines: DataFrame, receipt_banners: DataFrame, receipt_stores: DataFrame,
+def late_line_counts(days: DataFrame, receipt_banners: DataFrame, receipt_stores: DataFrame,
                      late_days: int = LATE_DAYS) -> DataFrame:
-    """Lines, late lines and the largest delay per cleansed banner and purchase month."""
-    rb = receipt_banners.select("receipt_id", "banner")
-    rs = receipt_stores.select("receipt_id", "transaction_dt").filter(F.col("transaction_dt").isNotNull())
-    joined = lines.select("receipt_id", "extracted_at").join(rb, "receipt_id").join(rs, "receipt_id")
-    d = delay_days(F.col("extracted_at"), F.col("transaction_dt"))
+    """Lines, late lines and the largest delay per cleansed banner and purchase month.
+
+    ``days`` counts ``lines`` per ``receipt_id`` and extraction ``day``. A receipt
+    without a banner row counts under NULL.
+    """
+    dated = receipt_stores.select("receipt_id", "transaction_dt").filter(F.col("transaction_dt").isNotNull())
+    headers = dated.join(receipt_banners.select("receipt_id", "banner"), "receipt_id", "left")
+    delay = F.col("day") - F.unix_date("transaction_dt")
     return (
-        joined.withColumn("delay", d)
+        days.join(headers, "receipt_id")
+        .withColumn("delay", delay)
         .groupBy("banner", F.trunc("transaction_dt", "month").alias("month"))
         .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count(F.when(F.col("delay") > late_days, F.lit(1))).alias("late_lines"),
+            F.sum("lines").alias("lines"),
+            F.coalesce(F.sum(F.when(F.col("delay") > late_days, F.col("lines"))), F.lit(0)).alias("late_lines"),
             F.max("delay").alias("max_delay_days"),
         )
     )
@@ -145,9 +146,9 @@ def late_line_counts(lines: DataFrame, receipt_banners: DataFrame, receipt_store
 
 def late_lines(spark: SparkSession, region: str) -> DataFrame:
     """How late extracted lines arrive after the purchase, per banner and month."""
-    return late_line_counts(
-        _t(spark, region, "basket_lines"), _t(spark, region, "receipt_banners"), _t(spark, region, "receipt_stores")
-    )
+    lines = _t(spark, region, "basket_lines")
+    days = lines.groupBy("receipt_id", extraction_day(F.col("extracted_at")).alias("day")).agg(F.count(F.lit(1)).alias("lines"))
+    return late_line_counts(days, _t(spark, region, "receipt_banners"), _t(spark, region, "receipt_stores"))
 
 
 def tag_audit(spark: SparkSession, region: str) -> DataFrame:
@@ -199,7 +200,8 @@ def positive_coupon_lines(spark: SparkSession, region: str) -> DataFrame:
 
 def target_markdown_profile(spark: SparkSession, region: str) -> DataFrame:
     """Rounded markdown ratios on tagged Target lines and whether repricing keeps them."""
-    led = _loaded(spark, region)
+    inputs = read_inputs(spark, region)
+    led = prepared(inputs, receipts_where(inputs, tagged.in_scope()))[1]
     cand = F.coalesce(tagged.markdown_candidate(), F.lit(False)) & F.col("amount").isNotNull() & F.col(
         "savings").isNotNull()
     return (
@@ -212,10 +214,10 @@ def target_markdown_profile(spark: SparkSession, region: str) -> DataFrame:
 
 def shoprite_edit_distance_profile(spark: SparkSession, region: str) -> DataFrame:
     """Edit distance between partial ShopRite items and the coupon after them."""
-    ctx = prepared(read_inputs(spark, region))[0]
+    inputs = read_inputs(spark, region)
+    ctx = prepared(inputs, receipts_where(inputs, scope_of(rule_named("rule_shoprite_partial"))))[0]
     pairs = ctx.filter(
-        scope_of(rule_named("rule_shoprite_partial"))
-        & (F.col("type") == "Item")
+        (F.col("type") == "Item")
         & (F.col("next_type") == "Coupon")
         & F.col("rsd").isNotNull()
         & F.col("next_rsd").isNotNull()
@@ -229,4 +231,4 @@ def shoprite_edit_distance_profile(spark: SparkSession, region: str) -> DataFram
 
 def lines_held_back(spark: SparkSession, region: str) -> DataFrame:
     """Every extracted line of a region that is quarantined or too long, for inspection and repair."""
-    return held_back(read_table(spark, region, "basket_lines"))
+    return held_back(_t(spark, region, "basket_lines"), _t(spark, region, "receipt_banners"))

@@ -15,9 +15,9 @@ scope that no rule nets ends with a NULL label; lines outside those scopes end
 with ``na``. This ordering is part of the ledger's meaning, not an accident of
 the implementation.
 
-Shuffles: the line table is hash-partitioned once on ``(receipt_id, seg)``
-(see :mod:`tillroll.operators.ledger`); every later step is a projection,
-a window on that partitioning or a join to a small per-segment table.
+Shuffles: the line table is shuffled once, on ``(receipt_id, seg)``, and staged
+in that partitioning (see :mod:`tillroll.operators.ledger`); every later step is a
+projection, a window on that partitioning or a join to a small per-segment table.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
@@ -33,13 +33,12 @@ from tillroll.functions.text import sql_str
 from tillroll.operators.adjacent import FINAL_RULES, PUBLIX, Rule, net_adjacent_coupons, scope_sql
 from tillroll.operators.context import with_next_line_context
 from tillroll.operators.description import apply_description_discounts
-from tillroll.operators.ledger import held_back, ledger_lines, to_ledger
+from tillroll.operators.ledger import held_back, ledger_lines, receipt_facts, to_ledger
 from tillroll.operators.proration import LAST_DAY, prorate_basket_coupons
 from tillroll.operators.stacked import net_stacked_coupons
 from tillroll.operators.tagged import MAX_MARKDOWN, reprice_tagged
-from tillroll.sources.checkpoints import materialize
 from tillroll.sources.inputs import Inputs, read_inputs
-from tillroll.sources.sinks import LengthLimitError, replace_table, write_ledger
+from tillroll.sources.sinks import LengthLimitError, read_stored, replace_table, write_ledger
 
 # (step name, order) as the line adjustment trace reports them.
 STEP_NAMES = [
@@ -64,20 +63,23 @@ def fill_defaults(work: DataFrame) -> DataFrame:
     )
 
 
-def prepared(inputs: Inputs, checkpoint: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
+def receipts_where(inputs: Inputs, scope: Column) -> DataFrame:
+    """``receipt_id`` of the receipts whose header facts fulfil ``scope``; those without a cleansed banner row never do."""
+    headers = inputs.receipt_banners.select("receipt_id")
+    facts = receipt_facts(headers, inputs.receipt_banners, inputs.receipt_stores, inputs.banners, inputs.tags)
+    return facts.filter(scope).select("receipt_id")
+
+
+def prepared(inputs: Inputs, receipts: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(context, base, quarantine report).
 
     ``base`` is the loaded working ledger with receipt facts; ``context`` adds
-    the next-line columns. Side tables (discounts, totals) are computed from
-    ``base`` so that the lookahead windows run once, on the main line. With
-    ``checkpoint``, ``base`` is checkpointed once in the shared checkpoint
-    folder, since every step reads it.
+    the next-line columns. With ``receipts`` (one ``receipt_id`` a row), other
+    receipts' lines stay behind, before anything is shuffled.
     """
     base, report = ledger_lines(
-        inputs.lines, inputs.receipt_banners, inputs.receipt_stores, inputs.banners, inputs.tags
+        inputs.lines, inputs.receipt_banners, inputs.receipt_stores, inputs.banners, inputs.tags, receipts=receipts
     )
-    if checkpoint:
-        base = materialize(base)
     return with_next_line_context(base), base, report
 
 
@@ -109,7 +111,7 @@ def reconcile_work(
         lambda w: apply_description_discounts(w, base),
         lambda w: reprice_tagged(w, max_ratio=max_markdown),
         lambda w: prorate_basket_coupons(w, last=last_basket_day),
-        lambda w: net_adjacent_coupons(with_next_line_context(w), [PUBLIX]),
+        lambda w: net_adjacent_coupons(with_next_line_context(w, base), [PUBLIX]),
         lambda w: net_stacked_coupons(w, base),
         fill_defaults,
     ]
@@ -180,8 +182,8 @@ def reconcile_region(
         raise ValueError("limits is 'flag' or 'fail'")
     inputs = read_inputs(spark, region, shared)
     path = f"{output.rstrip('/')}/held_back"
-    replace_table(held_back(inputs.lines), path)
-    if limits == "fail" and not spark.read.parquet(path).filter(F.size("too_long") > 0).isEmpty():
+    replace_table(held_back(inputs.lines, inputs.receipt_banners), path)
+    if limits == "fail" and not read_stored(spark, path).filter(F.size("too_long") > 0).isEmpty():
         raise LengthLimitError(f"lines exceed column limits; see {path}")
     _, base, _ = prepared(inputs)
     write_ledger(to_ledger(reconcile_work(base, final_rules)), f"{output.rstrip('/')}/ledger")

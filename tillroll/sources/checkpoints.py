@@ -10,6 +10,7 @@ own warehouse folder, which is shared by the same rule.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +34,29 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def staged_by(
+    df: DataFrame,
+    name: str,
+    keys: list[str],
+    order: list[str] | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda dealt: dealt,
+) -> DataFrame:
+    """:func:`staged`, dealt out by ``keys`` once and for all: joins, windows and sums on them need no further shuffle.
+
+    There is one sorted file for each shuffle partition. ``prepare`` may work on the
+    rows once they are dealt out. The catalog knows the table only while it is opened,
+    as only the catalog tells Spark how files are dealt out.
+    """
+    spark = df.sparkSession
+    parts, table = int(spark.conf.get("spark.sql.shuffle.partitions")), f"{name}_{uuid.uuid4().hex}"
+    writer = prepare(df.repartition(parts, *keys)).write.bucketBy(parts, *keys).sortBy(*keys, *(order or []))
+    writer.option("compression", "zstd").option("path", fresh_folder(spark, name)).saveAsTable(table)
+    try:
+        return spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+
+
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, empty folder under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
