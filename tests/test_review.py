@@ -6,10 +6,10 @@ from dataclasses import replace
 from receipts import T0, line, make_inputs
 
 from tillroll.operators.adjacent import FINAL_RULES
-from tillroll.plans import repair, review
+from tillroll.plans import repair, reports, review
 from tillroll.plans.reconcile import prepared, reconcile, reconcile_region, reconcile_work
 from tillroll.sources.checkpoints import staged
-from tillroll.sources.sinks import read_stored
+from tillroll.sources.sinks import read_stored, write_ledger
 
 LATER = T0 + dt.timedelta(days=90)
 DAY = dt.date(2017, 5, 1)
@@ -87,3 +87,51 @@ def test_looser_parameters_reach_their_steps(spark):
     base = prepared(inputs)[1]
     assert reconcile_work(base).first().gross_total == 10.0 and reconcile_work(base, max_markdown=0.5).first().gross_total == 5.5
     assert reconcile(replace(inputs, lines=inputs.lines.limit(0))).isEmpty()
+
+
+def test_banners_are_recovered_from_lines_and_spelling(spark, tmp_path):
+    pair = lambda r, *banners: [line(r, i, "TV" if i == 1 else "OFF", 1, 10.0 if i == 1 else -3.0, "Item" if i == 1 else "Coupon", raw_banner=b)
+                                for i, b in enumerate(banners, 1)]
+    lines = pair(1, "Costco", None) + pair(2, " COSTCO ", "Cvs") + pair(3, "nowhere", None) + pair(4, "cvs", "cvs") + pair(5, "x", "x") + pair(6, "Food Lion", "Food Lion")
+    headers = [(2, None, "PAPER"), (4, "costco", "PAPER"), (5, "Costco", "PAPER"), (6, "unknown", "PAPER")]
+    inputs = make_inputs(spark, lines, headers, [(r, "PAPER", DAY, None) for r in range(1, 7)])
+    assert rows(repair.recovered_banners(inputs)) == [(1, "costco", "PAPER"), (2, "costco", "PAPER"), (5, "costco", "PAPER")]
+    region, out = write_region(tmp_path / "region", inputs), str(tmp_path / "out")
+    reconcile_region(spark, region, out)
+    for _ in range(2):
+        repair.recover_into_ledger(spark, region, out)
+        totals = {(r.receipt_id, r.item_order): (r.banner, r.gross_total) for r in read_stored(spark, f"{out}/ledger").collect()}
+        assert len(totals) == 12 and {r for (r, i), (_, total) in totals.items() if i == 1 and total == 7.0} == {1, 2, 4, 5}
+        assert totals[3, 1] == (None, 10.0) and totals[6, 1] == ("unknown", 10.0)
+
+
+def test_changed_headers_change_only_their_receipts(spark, tmp_path):
+    lines = [x for r in range(1, 6) for x in coupon_after_item(r, 2)]
+    stores = [(r, "PAPER", DAY, "partial") for r in range(1, 6)]
+    before = make_inputs(spark, lines, [(r, None if r == 1 else "costco", "PAPER") for r in (1, 2, 3)] + [(4, "dollar_general", "PAPER"), (5, "costco", "PAPER")],
+                         stores[1:], banners=[("costco", "costco")])
+    after = make_inputs(spark, lines, [(r, "costco", "PAPER") for r in (1, 2, 3)] + [(4, "dollar_general", "PAPER"), (5, "costco", "PAPER")],
+                        stores, banners=[("costco", "costco"), ("dollar_general", "dg")])
+    write_ledger(reconcile(before), str(tmp_path))
+    assert rows(repair.changed_headers(before, after)) == [(1,), (4,)]
+    changed = repair.refresh_ledger(str(tmp_path), after.lines, before, after)
+    assert rows(changed.select("receipt_id", "item_order", "gross_total")) == [(1, 1, 14.0), (1, 2, -6.0), (4, 1, 14.0), (4, 2, -6.0)]
+    assert rows(read_stored(spark, str(tmp_path))) == rows(reconcile(after))
+    assert repair.refresh_ledger(str(tmp_path), after.lines, after, after).isEmpty()
+
+
+def test_promotions_fall_into_unbroken_periods(spark):
+    day = lambda month: dt.date(2017 + month // 12, month % 12 + 1, 15)
+    sold = [(1, 10, "1"), (2, 11, "1"), (3, 12, "1"), (4, 12, "1"), (5, 14, "1"), (6, 11, "2"), (7, 13, "000000000000"), (8, 13, None)]
+    lines = [x | {"gtin": gtin if x["type"] == "Item" else None} for r, _, gtin in sold for x in coupon_after_item(r, 2)]
+    inputs = make_inputs(spark, lines, [(r, "costco", "PAPER") for r, *_ in sold], [(r, "PAPER", day(m), None) for r, m, _ in sold])
+    found = reports.periods_of_promotion(reconcile_work(prepared(inputs)[1]))
+    assert rows(found.select("gtin", "first_month", "last_month", "lines", "printed_total", "paid_total")) == sorted([
+        ("1", dt.date(2017, 11, 1), dt.date(2018, 1, 1), 4, 80.0, 56.0), ("1", dt.date(2018, 3, 1), dt.date(2018, 3, 1), 1, 20.0, 14.0),
+        ("2", dt.date(2017, 12, 1), dt.date(2017, 12, 1), 1, 20.0, 14.0)], key=repr)
+
+
+def test_value_that_no_rule_covers(spark):
+    lines = coupon_after_item(1) + coupon_after_item(2, 2) + coupon_after_item(3) + [line(4, 1, "A", 1, 1.0), line(4, 2, "OFF", 1, -2.0, "Coupon")]
+    inputs = make_inputs(spark, lines, [(1, "corner", "PAPER"), (2, "corner", "PAPER"), (3, "costco", "PAPER")], [(r, "PAPER", DAY, None) for r in (1, 2, 3)])
+    assert rows(reports.value_without_rule(prepared(inputs)[1])) == [("corner", "PAPER", None, 2, 1, 9.0)]

@@ -3,12 +3,13 @@
 ``spark.checkpoint.dir`` names a folder that every executor can read. Tables
 that several later steps read, and loops that would otherwise grow their plan
 without end, are written there once and read back, so that they survive the
-loss of an executor. A session that names no such folder gets one inside its
-own warehouse folder, which is shared by the same rule.
+loss of an executor. A local session that names no such folder gets one inside its
+own warehouse folder; on a cluster, where that may be local to each machine, it is an error.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable
 
@@ -18,22 +19,18 @@ CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder for intermediate tables; set in the session's warehouse where unset."""
+    """The shared folder for intermediate tables; set in a local session's warehouse where unset."""
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get()
-    folder = spark.conf.get(CONF, None) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
-    sc.setCheckpointDir(folder)
+    folder = spark.conf.get(CONF, None)
+    if not folder and not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise RuntimeError(f"set {CONF} to a folder that all executors share")
+    sc.setCheckpointDir(folder or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
     return sc._jsc.sc().getCheckpointDir().get()
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Eagerly checkpoint ``df`` in the shared folder."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def staged_by(
     df: DataFrame,
     name: str,
