@@ -1,9 +1,12 @@
 """Main text of web pages: parsing rules and site templates, on made-up pages."""
 
+import math
 import re
 from html import unescape
 
-from tillroll.llm.pages import extract_main_text, main_text
+import pytest
+
+from tillroll.llm.pages import extract_main_text, main_text, style_tree
 
 
 def test_blocks_white_space_and_references():
@@ -28,6 +31,37 @@ def test_branches_that_a_site_repeats_are_cut(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_headings_that_many_articles_repeat_stay(spark):
+    page = lambda i: f"<article><h1>Cake {i}</h1><h2>Ingredients</h2><p>{i} eggs</p><h2>Steps</h2><p>Mix for {i} minutes</p></article>"
+    pages = spark.createDataFrame([(i, "https://cakes.example/", page(i)) for i in range(30)], "page_id long, url string, html string")
+    for r in extract_main_text(pages).collect():
+        i = r["page_id"]
+        assert r["text"] == f"Cake {i}\n\nIngredients\n\n{i} eggs\n\nSteps\n\nMix for {i} minutes"
+
+
+def test_names_of_single_pages_do_not_hide_a_template(spark):
+    page = lambda i: f'<body class="postid-{i} slug-{"abc"[i % 3]}"><div class="top" id="t{i}">Welcome to our site</div><div class="post-{i}"><p>Story {i} is new</p></div>'
+    rows = [(i, f"https://{host}.example/", page(i)) for host, n in (("nine", 9), ("ten", 10)) for i in range(n)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    for r in found:  # nine pages prove nothing by entropy
+        story = f"Story {r['page_id']} is new"
+        assert r["text"] == (story if "ten" in r["url"] else f"Welcome to our site\n\n{story}")
+
+
+def test_importance_is_the_entropy_over_pages(spark):
+    page = lambda i: f'<div class="a">{i % 4}</div><div class="b">{i}</div><div class="c">same</div>'
+    pages = spark.createDataFrame([("h", page(i)) for i in range(16)], "host string, html string")
+    found = {r["path"].split("/")[-1]: (r["pages"], r["importance"]) for r in style_tree(pages).collect()}
+    counts = {"div.a": [4] * 4, "div.b": [1] * 16, "div.c": [16]}
+    want = {k: (16, -sum(n / 16 * math.log(n / 16) for n in c) / math.log(16)) for k, c in counts.items()}
+    assert found == {k: (n, pytest.approx(v)) for k, (n, v) in want.items()}
+
+
+def test_a_very_long_page_is_read_whole(spark):
+    words = "word " * 300_000
+    assert main_text(f"<article><p>{words}</p><p>end</p></article>", set()) == f"{words.strip()}\n\nend"
+
+
 def test_names_around_an_article_do_not_cut_it(spark):
     article = '<article><h1 class="article-header">Title</h1><p>A story of some length</p></article>'
     for around in ('<body class="has-sidebar">%s', '<div id="content-with-sidebar">%s</div>', '<div class="sidebar-left">%s</div>',

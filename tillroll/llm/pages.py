@@ -1,12 +1,14 @@
 """Main text of web pages by a style tree of each site.
 
 Pages of one host share templates. Their documents are merged into a style tree: a
-node is a path of elements with their classes, and it knows on how many pages it
+node is a path of elements with their classes, less what tells pages of one template
+apart (ids, numbers in classes, and the classes of the body), and it knows on how many pages it
 stands, how many different contents it has there and how its children are laid
 out. A node's importance is the entropy of its contents or, if that is higher, of its
 children's layouts, against the highest its number of pages allows: navigation that
 every page repeats has almost none, an article's paragraphs have nearly all.
-Branches whose importance is low are cut from each page. Copies of a page, also those
+Branches whose importance is low are cut from each page, but a heading stays with the
+important text that it stands over, however many pages repeat it. Copies of a page, also those
 with other adverts or menus, count as one page, or their article would look like a template.
 
 A host of few pages, or a block that is rare on its host, proves nothing by entropy.
@@ -42,7 +44,7 @@ TOKEN = re.compile(
     r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
     re.DOTALL,
 )
-NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 #: Elements whose content is never text to read, up to their end tag.
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "select"}
@@ -57,7 +59,8 @@ BLOCKS = {
 #: Elements that frame a page's text.
 FRAME = {"nav", "header", "footer", "aside", "form", "button", "dialog", "menu", "head"}
 #: Elements whose own names say nothing against their text.
-NEVER_FRAME = {"html", "body", "main", "article", "h1", "h2", "h3", "h4", "h5", "h6"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+NEVER_FRAME = {"html", "body", "main", "article", *HEADINGS}
 
 
 #: Before a word, these say how a page looks and not what an element holds.
@@ -85,8 +88,9 @@ class Node:
 
     __slots__ = ("around", "children", "frames", "framed", "in_article", "named", "names_frame", "path", "tag")
 
-    def __init__(self, tag: str, names: str, around: Node | None):
-        label = f"{tag}.{'.'.join(sorted(names.split()))}" if names else tag
+    def __init__(self, tag: str, names: str, classes: str, around: Node | None):
+        classes = "" if tag in ("html", "body") else re.sub(r"\d+", "0", classes)
+        label = ".".join([tag, *sorted(set(classes.split()))])
         self.tag, self.path, self.around = tag, f"{around.path}/{label}" if around else label, around
         inside = around is not None and around.in_article
         self.in_article = inside or tag in ("article", "main")
@@ -131,7 +135,7 @@ def _free_article(found: list[tuple[Node, str]], nodes: list[Node]) -> None:
 def blocks(html: str | None) -> tuple[list[tuple[Node, str]], list[Node]]:
     """The blocks of text of a page with the element each stands in, and all elements in page order."""
     html = html or ""
-    stack = [Node("", "", None)]
+    stack = [Node("", "", "", None)]
     found: list[tuple[Node, str]] = []
     nodes: list[Node] = []
     parts: list[str] = []
@@ -174,8 +178,8 @@ def blocks(html: str | None) -> tuple[list[tuple[Node, str]], list[Node]]:
             parts.append(" ")
         if tag in VOID or match[3].endswith("/"):
             continue
-        names = " ".join(a or b or c for a, b, c in NAMES.findall(match[3])) if match[3] else ""
-        node = Node(tag, names, stack[-1])
+        named = [(kind.lower(), a or b or c) for kind, a, b, c in NAMES.findall(match[3])] if match[3] else []
+        node = Node(tag, " ".join(n for _, n in named), " ".join(n for kind, n in named if kind == "class"), stack[-1])
         stack[-1].children.append(tag)
         stack.append(node)
         nodes.append(node)
@@ -234,7 +238,9 @@ def style_tree(pages: DataFrame) -> DataFrame:
 def main_text(html: str | None, cut: set[str], kept: set[str] = frozenset()) -> str:
     """The text of a page without the branches at the paths in ``cut``; names don't count against those in ``kept``."""
     found, _ = blocks(html)
-    found = [(node, text) for node, text in found if not node.framed and node.path not in cut]
+    found = [(node, text) for node, text in found if not node.framed]
+    headed = {id(node.around) for node, _ in found if node.path not in cut}
+    found = [(node, text) for node, text in found if node.path not in cut or node.tag in HEADINGS and id(node.around) in headed]
     # Where names leave nothing, they don't mean the frame.
     found = [(node, text) for node, text in found if not node.named or node.path in kept] or found
     marked = any(node.in_article for node, _ in found)
