@@ -14,10 +14,10 @@ ROWS = [(i, t, lang) for i, (t, lang) in enumerate([
 def test_words_then_runs_then_prior(spark):
     model = learn_languages(spark.createDataFrame(ROWS, "doc_id long, text string, lang string"))
     assert sorted(model.languages) == ["en", "fr"]
-    known, unseen, foreign, *nothing = Predictor(model).predict(["THE dog, 12 the!", "chatte jardinier", "漢字", None, "", "12 34 !?_"])
+    known, unseen, foreign, *nothing = Predictor(model).predict(["THE dog, 12 the!", "chatte jardinier", "漢字", None, "", "12 34 !?_", "½ ² Ⅳ ③"])
     assert known[0] == "en" and unseen[0] == "fr"  # unseen words have known runs
     assert foreign[0] in ("en", "fr") and foreign[1] <= 0.6
-    assert nothing == [("und", 0.0)] * 3
+    assert nothing == [("und", 0.0)] * 4
 
 
 def test_columns_of_the_input_do_not_clash(spark):

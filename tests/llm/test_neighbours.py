@@ -39,3 +39,9 @@ def test_ties_copies_and_unusable_vectors(spark):
     assert [r["vec_id"] for r in got if r["query_id"] == 0] == [1, 2, 3, 4, 5]
     assert {r["query_id"] for r in got} == {0, 150}
     assert nearest(spark.createDataFrame([(50, None)], "vec_id long, embedding array<float>"), F.lit(True)).count() == 0
+
+
+def test_truncated_vectors_do_not_push_out_the_others(spark):
+    rows = [(i, [1.0, float(i), 2.0]) for i in range(1, 51)] + [(100 + i, [1.0, float(i)]) for i in range(20)]
+    got = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 50 == 0).collect()
+    assert {r["query_id"] for r in got} == {50} and {r["vec_id"] for r in got} == {45, 46, 47, 48, 49}

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import by_size, held, sample
+from tillroll.sources.checkpoints import staged
 
 UNDETERMINED = "und"
 LONGEST_RUN = 5
@@ -31,7 +32,8 @@ TRAINING_DOCS = 10_000  # labelled documents that a model is learned from, about
 KNOWN_WORDS = 30_000
 KNOWN_RUNS = 50_000
 CACHED_WORDS = 200_000
-WORDS = re.compile(r"[^\W\d_]+")
+NUMERALS = "".join(c for c in map(chr, range(1 << 17)) if c.isalnum() and not c.isalpha() and not c.isdecimal())  # such as ½
+WORDS = re.compile(rf"[^\W\d_{re.escape(NUMERALS)}]+")
 
 
 def runs(word: str, n: int) -> list[str]:
@@ -113,19 +115,22 @@ def learn_languages(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> Lang
     """Learn from the ``text`` and ``lang`` of ``docs``; rows where either is null teach nothing.
 
     Above ``training_docs`` rows, a sample of about that size is used. The model
-    keeps the most frequent words and runs, so its size is bounded too.
+    keeps the words and runs that are most frequent in any one language, so its size
+    is bounded too and small languages keep theirs.
     """
     docs = sample(docs.select("doc_id", "text", "lang").dropna(subset=["text", "lang"]), training_docs)
-    counts = docs.mapInArrow(_count, "lang string, kind string, gram string, n long")
+    counts = staged(docs.mapInArrow(_count, "lang string, kind string, gram string, n long"), "language-counts")
+    sizes = counts.groupBy("kind", "lang").agg(F.sum("n").alias("total"))  # one row or two for each language
     by_gram = (
         counts.groupBy("kind", "gram", "lang").agg(F.sum("n").alias("n"))
+        .join(F.broadcast(sizes), ["kind", "lang"])
         .groupBy("kind", "gram").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"),
-                                     F.sum("n").alias("n"))
+                                     F.sum("n").alias("n"), F.max(F.col("n") / F.col("total")).alias("share"))
         .filter("n > 1")
     )
-    top = {kind: by_gram.filter(F.col("kind") == kind).orderBy(F.desc("n"), "gram").limit(most).collect()
+    top = {kind: by_gram.filter(F.col("kind") == kind).orderBy(F.desc("share"), "gram").limit(most).collect()
            for kind, most in (("word", KNOWN_WORDS), ("run", KNOWN_RUNS))}
-    rows = docs.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(1000).collect()
+    rows = docs.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
     if not rows:
         return LanguageModel([UNDETERMINED], np.ones(1), {}, {}, np.zeros((0, 1), np.float32))
     languages = [r["lang"] for r in rows]

@@ -29,14 +29,14 @@ from pyspark.sql.window import Window
 from tillroll.sources.checkpoints import staged
 
 BISECTIONS = 50
+BYTES_PER_TOKEN = 4
 BLOCKS = 1024  # of each source
 SMALL = 10_000  # sources whose plan may be broadcast
 
 
 def text_tokens(text: Column) -> Column:
-    """A measure of a text's tokens that needs no tokenizer: its words between blanks, 0 if null."""
-    blanks = F.length(text) - F.length(F.translate(text, " \n\t", ""))
-    return F.when(F.length(text) > 0, blanks + 1).otherwise(0).cast("long")
+    """A measure of a text's tokens that needs no tokenizer and suits every script: a quarter of its UTF-8 bytes, 0 if null."""
+    return F.coalesce(F.ceil(F.octet_length(text) / BYTES_PER_TOKEN), F.lit(0)).cast("long")
 
 
 def _total(values: Column) -> Column:

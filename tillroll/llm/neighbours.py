@@ -10,8 +10,8 @@ Pivots are a bounded sample of the vectors; every vector is posted. Equal vector
 are posted once, with as many of their smallest ids as an answer can hold. Files of
 many vectors are cut into parts that are searched apart.
 
-Vectors that are null, zero, hold a null or a non-finite component, or differ in
-length from the pivots take no part. Ties go to the smaller id.
+Vectors that are null, zero, hold a null or a non-finite component, or are not of the
+most common length take no part. Ties go to the smaller id.
 """
 
 from __future__ import annotations
@@ -98,13 +98,12 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, id_col: str = "vec_
     """``query_id, rank, vec_id, score``: the k largest cosines found for the rows of ``vectors`` where ``queries`` holds."""
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"),
                           F.coalesce(queries, F.lit(False)).alias("asked")).filter(F.col("id").isNotNull() & usable(F.col("vector")))
+    common = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    if common is None:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    rows = rows.filter(F.size("vector") == common["length"])
     sample = rows.select("vector").distinct().orderBy(F.xxhash64("vector"), "vector").limit(PIVOTS).collect()
-    schema = "query_id long, rank int, vec_id long, score double"
-    if not sample:
-        return vectors.sparkSession.createDataFrame([], schema)
-    length = len(sample[0]["vector"])
-    pivots = unit(np.array([r["vector"] for r in sample if len(r["vector"]) == length]))
-    rows = rows.filter(F.size("vector") == length)
+    pivots = unit(np.array([r["vector"] for r in sample]))
 
     # Equal vectors once: partial aggregation keeps only their k + 1 smallest ids, so a common vector stays small.
     smallest = Window.partitionBy("vector", "part").orderBy("id")
