@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
+import sys
 from collections.abc import Callable, Iterator
 from typing import Any
 
@@ -18,10 +21,15 @@ _held: dict[str, Any] = {}
 def held(key: str, make: Callable[[], Any]) -> Any:
     """What ``make`` returns, which this worker process keeps for later tasks.
 
-    It keeps one thing at a time, so that models of several steps don't add up in memory.
+    It keeps one thing at a time, so that models of several steps don't add up in memory,
+    and hands what the last one took back to the system.
     """
     if key not in _held:
         _held.clear()
+        gc.collect()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+        if trim:
+            trim(0)
         _held[key] = make()
     return _held[key]
 

@@ -32,8 +32,17 @@ TRAINING_DOCS = 10_000  # labelled documents that a model is learned from, about
 KNOWN_WORDS = 30_000
 KNOWN_RUNS = 50_000
 CACHED_WORDS = 200_000
-NUMERALS = "".join(c for c in map(chr, range(1 << 17)) if c.isalnum() and not c.isalpha() and not c.isdecimal())  # such as ½
-WORDS = re.compile(rf"[^\W\d_{re.escape(NUMERALS)}]+")
+WORDS = re.compile(r"[^\W\d_]+")
+
+
+def count_words(text: str) -> Counter:
+    """How often a text has each word, in lower case. Numerals such as ½ are no letters and divide words."""
+    counts = Counter(WORDS.findall(text.lower()))
+    for word in [w for w in counts if not w.isalpha()]:
+        n = counts.pop(word)
+        for part in "".join(c if c.isalpha() else " " for c in word).split():
+            counts[part] += n
+    return counts
 
 
 def runs(word: str, n: int) -> list[str]:
@@ -73,7 +82,7 @@ class Predictor:
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """The most likely language of each text and its probability."""
-        counts = [Counter(WORDS.findall((t or "").lower())) for t in texts]
+        counts = [count_words(t or "") for t in texts]
         if len(self.rows) > len(self.model.words) + CACHED_WORDS:
             self.__init__(self.model)
         new = list(set().union(*counts).difference(self.rows))
@@ -96,7 +105,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     words: dict[str, Counter] = {}
     for batch in batches:
         for text, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist(), strict=True):
-            words.setdefault(lang, Counter()).update(WORDS.findall(text.lower()))
+            words.setdefault(lang, Counter()).update(count_words(text))
     for lang, counts in words.items():
         grams: Counter = Counter()
         for word, n in counts.items():
