@@ -9,16 +9,15 @@ Trees are evaluated by time-forward processing. Nodes are labelled (level, place
 so that parents come after their children. A priority queue ordered by label
 carries each node's digest to the moment when its parent is made. A second sweep
 runs backwards and carries each node's proof to its children, down to the leaves.
-The queue is external: labels are cut into bands of a few levels, a task
-sweeps one subtree of a band with a queue in memory, and what is addressed to
-another band waits in a table, which Spark sorts by label on delivery. A group of
-any size is so spread over many tasks, and no task
-sweeps more than 3^7 leaves at a time.
+The queue is external: labels are cut into bands of a few levels, a task sweeps one
+subtree of a band with a queue in memory, and what is addressed to another band waits in
+a table, which Spark sorts by label on delivery. A group of any size is so spread over
+many tasks, and no task sweeps more than 3^7 leaves at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from hashlib import sha256
 from heapq import heappop, heappush
 from itertools import groupby
