@@ -28,7 +28,6 @@ from tillroll.functions.text import (
     any_of,
     all_of,
     contains_ci,
-    ends_any,
     ends_any_ci,
     is_in,
     lower,
@@ -111,10 +110,6 @@ def scope_of(rule: Rule) -> Column:
     return F.expr(scope_sql(rule))
 
 
-def hit_of(rule: Rule) -> Column:
-    return F.expr(hit_sql(rule))
-
-
 # --- Text conditions of the catalogue, as SQL over the line (rsd) and the
 # --- line after it (next_rsd); case-sensitive unless a *_ci helper is used.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import tagged
 from tillroll.operators.adjacent import rule_named, scope_of
 from tillroll.operators.adjacent import SHOPRITE_PREFIXES
-from tillroll.operators.ledger import held_back, ledger_lines, small_dimension, to_ledger
+from tillroll.operators.ledger import held_back, ledger_lines, small_dimension
 from tillroll.operators.proration import FIRST_DAY, LAST_DAY, PAPER
 from tillroll.functions.text import starts_any
 from tillroll.plans.reconcile import prepared, receipts_where
