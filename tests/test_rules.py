@@ -39,14 +39,17 @@ CASES = [
     ("rule_costco", "costco", None, ("TV", 1, 300.0, "Item"), ("INSTANT SAVINGS", 1, -50.0), True),
     ("rule_costco", "costco", None, ("TV", 1, 300.0, "Item"), ("INSTANT SAVINGS", 1, -301.0), False),
     ("rule_kroger_full", "kroger", FULL, ("APPLES", 3, 1.0, "Item"), ("X", 3, -0.1), True),
+    ("rule_kroger_full", "kroger", FULL, ("APPLES", 3, 1.0, "Item"), ("X", 2, -0.1), False),
     ("rule_kroger_full", "kroger", PART, ("APPLES", 3, 1.0, "Item"), ("X", 3, -0.1), None),
     ("rule_kroger_full", "kroger", None, ("APPLES", 3, 1.0, "Item"), ("X", 3, -0.1), None),
     ("rule_kroger_partial", "kroger", PART, ("APPLES", 3, 1.0, "Item"), ("SC E CPN", 1, -0.5), True),
     ("rule_kroger_partial", "kroger", PART, ("APPLES", 3, 1.0, "Item"), ("ECOUPON", 1, -0.5), False),
     ("rule_weis_full", "weis_markets", FULL, ("RICE", 1, 2.0, "Item"), ("X", 1, -0.2), True),
+    ("rule_weis_full", "weis_markets", FULL, ("RICE", 1, 2.0, "Item"), ("X", 2, -0.2), False),
     ("rule_weis_partial", "weis_markets", PART, ("RICE", 1, 2.0, "Item"), ("Card DISCOUNT", 1, -0.2), True),
     ("rule_weis_partial", "weis_markets", PART, ("RICE", 1, 2.0, "Item"), ("DISCOUNTS", 1, -0.2), False),
     ("rule_walgreens_full", "walgreens", FULL, ("GUM", 1, 1.0, "Item"), ("X", 1, -0.2), True),
+    ("rule_walgreens_full", "walgreens", FULL, ("GUM", 1, 1.0, "Item"), ("X", 1, -1.5), False),
     ("rule_walgreens_partial", "walgreens", PART, ("GUM", 1, 1.0, "Item"), ("GUM MFGCPN", 1, -0.2), True),
     ("rule_walgreens_partial", "walgreens", PART, ("GUM", 1, 1.0, "Item"), ("GUMCPN", 1, -0.2), False),
     ("rule_multi_banner_full", "stop_and_shop", FULL, ("PEAS", 1, 1.0, "Item"), ("X", 1, -0.2), True),
@@ -57,9 +60,11 @@ CASES = [
     ("rule_bjs_partial", "bjs", PART, ("TUNA", 1, 9.0, "Item"), ("Scanned Coupon", 1, -1.0), True),
     ("rule_bjs_partial", "bjs", PART, ("TUNA", 1, 9.0, "Item"), ("E CPN", 1, -1.0), False),
     ("rule_frys_partial", "frys_marketplace", PART, ("TUNA", 1, 9.0, "Item"), ("SAVE 1", 1, -1.0), True),
+    ("rule_frys_partial", "frys_marketplace", PART, ("TUNA", 1, 9.0, "Item"), ("TO SAVE 1", 1, -1.0), False),
     ("rule_tops_partial", "tops_friendly_markets", PART, ("TUNA", 1, 9.0, "Item"), ("TOPS SVNGS", 1, -1.0), True),
     ("rule_tops_partial", "tops_friendly_markets", PART, ("TUNA", 1, 9.0, "Item"), ("SVNGS TOPS", 1, -1.0), False),
     ("rule_dollar_general", "dollar_general", None, ("SOAP", 1, 2.0, "Item"), (None, 1, -1.0), True),
+    ("rule_dollar_general", "dollar_general", None, ("SOAP", 1, 2.0, "Fee"), ("COUPON", 1, -1.0), False),
     ("rule_seven_eleven", "7_eleven", None, ("COFFEE", 1, 2.0, "Item"), ("Mc PRMdeal", 1, -1.0), False),
     ("rule_seven_eleven", "7_eleven", None, ("COFFEE", 1, 2.0, "Item"), ("MC x prm y", 1, -1.0), True),
     ("rule_seven_eleven", "7_eleven", None, ("COFFEE", 1, 2.0, "Item"), (None, 1, -1.0), False),
@@ -81,6 +86,8 @@ def case_inputs(spark):
     lines += [line(9002, 1, "TOYS", 1, 10.0), line(9002, 2, "RB", 1, -1.0, "Coupon")]
     headers.append((9002, "walmart", "DIGITAL"))
     stores.append((9002, "PAPER", DAY, FULL))
+    lines += [line(9003, 1, "TOYS", 1, 10.0), line(9003, 2, "RB", 2, -1.0, "Coupon")]
+    headers.append((9003, "walmart", "PAPER"))
     return make_inputs(spark, lines, headers, stores)
 
 
@@ -111,6 +118,7 @@ def test_walmart_uses_cleansed_medium(ctx):
     out = by_key(rule_result(ctx, rule_named("rule_walmart")))
     assert out[(9001, 1)]["is_promo_adj"] is True
     assert (9002, 1) not in out
+    assert out[(9003, 1)]["is_promo_adj"] is False and out[(9003, 1)]["promo_adj_type"] is None
 
 
 def test_every_rule_has_a_hit_and_a_miss_in_the_cases():
