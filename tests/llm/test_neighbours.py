@@ -45,3 +45,11 @@ def test_truncated_vectors_do_not_push_out_the_others(spark):
     rows = [(i, [1.0, float(i), 2.0]) for i in range(1, 51)] + [(100 + i, [1.0, float(i)]) for i in range(20)]
     got = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 50 == 0).collect()
     assert {r["query_id"] for r in got} == {50} and {r["vec_id"] for r in got} == {45, 46, 47, 48, 49}
+
+
+def test_vectors_that_differ_in_few_directions_lose_no_neighbour(spark):
+    spread = np.r_[1, 1, 1, np.full(45, 0.02)]
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(5).normal(size=(3000, 48)) * spread)]
+    got = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0).collect()
+    found = {q: [r["vec_id"] for r in sorted(got, key=lambda r: r["rank"]) if r["query_id"] == q] for q in range(0, 3000, 50)}
+    assert found == {q: [i for _, i in brute_force(rows, q)] for q in found}
