@@ -4,7 +4,7 @@ import pytest
 from receipts import line, make_inputs
 from pyspark.sql import functions as F
 
-from tillroll.operators.ledger import held_back
+from tillroll.operators.ledger import different_lines, held_back
 from tillroll.plans.reconcile import reconcile, reconcile_region
 from tillroll.plans.reports import approx_distinct_coupon_texts, approx_top_coupon_texts
 from tillroll.sources import manifests
@@ -91,3 +91,13 @@ def test_sketches_of_few_texts_are_exact(spark, tmp_path):
     assert [tuple(r) for r in approx_distinct_coupon_texts(spark, region).collect()] == [("costco", 121, 6.0)]
     assert {r.rsd: r.est_lines for r in approx_top_coupon_texts(spark, region).collect()} == {
         **{f"T{i}": 30.0 for i in range(3)}, **{f"T{i}": 10.0 for i in range(3, 6)}}
+
+
+def test_lines_are_told_apart_by_every_column_and_little_of_them_is_shuffled(spark):
+    lines = spark.createDataFrame(
+        [(1, 1, "A", None, 0.0), (1, 1, None, "A", 0.0), (1, 1, "A", None, -0.0), (1, None, "A", None, None), (2, 1, "A", "A", float("nan"))],
+        "receipt_id long, item_order long, rsd string, rin string, amount double")
+    found = different_lines(lines, "receipt_id", "item_order")
+    assert sorted(map(tuple, found.collect()), key=str) == [(1, 1, 1), (1, 1, 2), (1, None, 1), (2, 1, 1)]
+    shuffled = [p for p in found._jdf.queryExecution().sparkPlan().toString().splitlines() if "partial_count" in p]
+    assert shuffled and not any("rsd" in p or "rin" in p for p in shuffled)

@@ -34,6 +34,17 @@ def small_dimension(df: DataFrame, max_rows: int = BANNER_BROADCAST_MAX_ROWS) ->
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def different_lines(lines: DataFrame, *keep: str) -> DataFrame:
+    """``keep`` and ``copies``: a row for each different line, with the number of its exact repeats.
+
+    Lines are told apart by 128 bits of hashes over all their columns, so that only these and ``keep`` are shuffled.
+    """
+    nulls = [F.col(c).isNull() for c in lines.columns]
+    values = [F.col(c) for c in lines.columns]
+    hashed = lines.select(*keep, F.xxhash64(*values, *nulls).alias("_h1"), F.xxhash64(*nulls, *reversed(values)).alias("_h2"))
+    return hashed.groupBy(*keep, "_h1", "_h2").agg(F.count(F.lit(1)).alias("copies")).drop("_h1", "_h2")
+
+
 def position_clashes(lines: DataFrame) -> DataFrame:
     """(receipt_id, item_order, lines) where two different lines share a position.
 
@@ -214,18 +225,20 @@ def held_back(lines: DataFrame, receipt_banners: DataFrame) -> DataFrame:
     their position with a different line. ``too_long`` names the ledger's columns, so that
     ``banner`` is the cleansed one. Exact repeats count once.
     """
-    lines = lines.distinct()
-    same = lines.groupBy("receipt_id", "item_order").count().filter("count > 1")
+    positions = different_lines(lines, "receipt_id", "item_order").groupBy("receipt_id", "item_order").count()
+    same = staged(positions.filter("count > 1"), "clashes")
     clashing = same.select(F.col("receipt_id").alias("_r"), F.col("item_order").alias("_o"))
     receipts = same.select(F.col("receipt_id").alias("_q")).distinct()
     over = {c: F.char_length(c) > n for c, n in LINE_LIMITS.items()} | {"banner": F.col("_b").isNotNull()}
     too_long = F.array_compact(F.array(*(F.when(over[c], F.lit(c)) for c in sorted(over))))
     banners = receipt_banners.filter(F.char_length("banner") > schemas.LENGTH_LIMITS["banner"]).select(F.col("receipt_id").alias("_b"))
-    return (
-        lines.join(clashing, (F.col("receipt_id") == F.col("_r")) & F.col("item_order").eqNullSafe(F.col("_o")), "left")
-        .join(receipts, F.col("receipt_id") == F.col("_q"), "left")
-        .join(banners, F.col("receipt_id") == F.col("_b"), "left")
-        .select(*lines.columns, F.col("_q").isNotNull().alias("quarantined"), F.col("_r").isNotNull().alias("clashes"),
-                too_long.alias("too_long"))
+    # Few lines are held back: the others are left out before any is shuffled.
+    held = (
+        lines.join(small_dimension(receipts, RECEIPTS_BROADCAST), F.col("receipt_id") == F.col("_q"), "left")
+        .join(small_dimension(banners, RECEIPTS_BROADCAST), F.col("receipt_id") == F.col("_b"), "left")
+        .select(*lines.columns, F.col("_q").isNotNull().alias("quarantined"), too_long.alias("too_long"))
         .filter(F.col("quarantined") | (F.size("too_long") > 0))
+        .distinct()
     )
+    return held.join(clashing, (F.col("receipt_id") == F.col("_r")) & F.col("item_order").eqNullSafe(F.col("_o")), "left").select(
+        *lines.columns, "quarantined", F.col("_r").isNotNull().alias("clashes"), "too_long")
