@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import tagged
 from tillroll.operators.adjacent import rule_named, scope_of
 from tillroll.operators.adjacent import SHOPRITE_PREFIXES
-from tillroll.operators.ledger import held_back, ledger_lines, small_dimension
+from tillroll.operators.ledger import different_lines, held_back, ledger_lines, small_dimension
 from tillroll.operators.proration import FIRST_DAY, LAST_DAY, PAPER
 from tillroll.functions.text import starts_any
 from tillroll.plans.reconcile import prepared, receipts_where
@@ -90,8 +90,8 @@ def oversized_receipts(spark: SparkSession, region: str, max_lines: int = OVERSI
     Repeats are collapsed first, and counts are summed before they meet, so the
     count of a huge receipt is spread over many tasks.
     """
-    distinct = _t(spark, region, "basket_lines").distinct()
-    per = distinct.groupBy("receipt_id").agg(
+    per = different_lines(_t(spark, region, "basket_lines"), "receipt_id", "extracted_at")
+    per = per.groupBy("receipt_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.min("extracted_at").alias("first_extracted"),
         F.max("extracted_at").alias("last_extracted"),
