@@ -23,7 +23,7 @@ from tillroll.operators.adjacent import (
     scope_names_sql,
     scope_sql,
 )
-from tillroll.operators.ledger import ledger_lines, to_ledger
+from tillroll.operators.ledger import different_lines, ledger_lines, to_ledger
 from tillroll.plans.reconcile import adjustment_trace, prepared, receipts_where, reconcile
 from tillroll.sources.checkpoints import fresh_folder
 from tillroll.sources.inputs import read_inputs, read_table
@@ -55,7 +55,7 @@ def load_ledger(spark: SparkSession, region: str) -> DataFrame:
 
 def line_key_report(lines: DataFrame) -> DataFrame:
     """Receipts with repeated rows, clashing positions or lines without a position."""
-    per_row = lines.groupBy(*schemas.LINE_SCHEMA.names).agg(F.count(F.lit(1)).alias("copies"))
+    per_row = different_lines(lines.select(*schemas.LINE_SCHEMA.names), "receipt_id", "item_order")
     per_pos = per_row.groupBy("receipt_id", "item_order").agg(
         F.count(F.lit(1)).alias("distinct_lines"), F.sum(F.col("copies") - 1).alias("repeats")
     )
