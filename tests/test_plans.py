@@ -83,3 +83,10 @@ def test_texts_that_begin_alike_make_few_candidates(spark):
     pairs = containment_candidates(items, coupons, "item", "coupon")
     assert pairs.filter(F.col("coupon").contains(F.col("item"))).count() == 200
     assert pairs.count() < 2000  # of 40,000 pairs
+
+
+def test_facts_of_receipts_are_joined_where_they_lie(spark):
+    i = inputs_of(spark)
+    work, _ = ledger_lines(i.lines, i.receipt_banners, i.receipt_stores, i.banners, i.tags)
+    plan = final_plan(work)
+    assert "ShuffledHashJoin" in plan and "Broadcast" not in plan and "Exchange" not in plan

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.ledger import SEGMENT_KEYS
+from tillroll.operators.ledger import BY_RECEIPT, SEGMENT_KEYS
 
 SPREAD = 64  # parts that a receipt's lines are dealt into where they are not staged by segment
 
@@ -29,7 +29,7 @@ def with_receipt_totals(work: DataFrame, sums: dict[str, Column], source: DataFr
     partial = src.groupBy(*SEGMENT_KEYS).agg(*[F.sum(e).alias(n) for n, e in sums.items()])
     per_receipt = partial.groupBy("receipt_id").agg(*[F.sum(n).alias(n) for n in sums])
     back = partial.select(*SEGMENT_KEYS).join(per_receipt, "receipt_id")
-    return work.join(back, SEGMENT_KEYS, "left")
+    return work.join(back.hint(BY_RECEIPT), SEGMENT_KEYS, "left")
 
 
 def join_receipts(lines: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -58,10 +58,10 @@ def with_keyed_lookup(
     of_receipts = join_receipts(src.filter(F.col(key).isNotNull()), keyed.select("receipt_id").distinct())
     seg_keys = of_receipts.select(*SEGMENT_KEYS, key).distinct()
     maps = (
-        seg_keys.join(keyed.select("receipt_id", key, *values), ["receipt_id", key])
+        seg_keys.join(keyed.select("receipt_id", key, *values).hint(BY_RECEIPT), ["receipt_id", key])
         .groupBy(*SEGMENT_KEYS)
         .agg(F.map_from_entries(F.collect_list(F.struct(F.col(key), F.struct(*values)))).alias("_kl_map"))
     )
-    joined = work.join(maps, SEGMENT_KEYS, "left")
+    joined = work.join(maps.hint(BY_RECEIPT), SEGMENT_KEYS, "left")
     hit = F.try_element_at(F.col("_kl_map"), F.col(key))
     return joined.withColumns({f"{prefix}{v}": hit.getField(v) for v in values}).drop("_kl_map")

@@ -23,6 +23,9 @@ LARGE_RECEIPT = 100_000
 SEGMENT_KEYS = ["receipt_id", "seg"]
 BANNER_BROADCAST_MAX_ROWS = 100_000
 RECEIPTS_BROADCAST = 2_000_000  # ids of receipts that may be broadcast
+# Tables of a row or more for each receipt are joined where they lie. Spark judges them by their
+# compressed files, and would broadcast, through the driver, what is many times larger in memory.
+BY_RECEIPT = "shuffle_hash"
 
 # Line columns copied to the ledger unchanged (gross_total is copied twice).
 _PASSTHROUGH = ["rsd", "rin", "gtin", "qty", "amount", "type", "form", "savings",
@@ -176,7 +179,7 @@ def ledger_lines(
     facts = staged_by(receipt_facts(keys, receipt_banners, receipt_stores, banners, tags), "receipt_facts", SEGMENT_KEYS)
     work = (
         distinct.withColumnRenamed("banner", "raw_banner")
-        .join(facts, SEGMENT_KEYS, "inner")
+        .join(facts.hint(BY_RECEIPT), SEGMENT_KEYS, "inner")
         .select(
             "receipt_id",
             "item_order",
