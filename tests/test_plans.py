@@ -10,7 +10,7 @@ from receipts import by_key, line, make_inputs
 from tillroll.operators.adjacent import FINAL_RULES, net_adjacent_coupons, rule_named, scope_of
 from tillroll.operators.description import containment_candidates
 from tillroll.operators.ledger import distinct_lines, ledger_lines, to_ledger
-from tillroll.plans.reconcile import prepared, receipts_where, reconcile
+from tillroll.plans.reconcile import prepared, receipts_where, reconcile, reconcile_work
 
 DAY = dt.date(2017, 3, 1)
 BANNERS = ["costco", "kroger", "cvs", "food_lion", "giant", "publix"]
@@ -67,6 +67,15 @@ def test_many_chosen_receipts_are_not_broadcast(spark, monkeypatch):
     assert by_key(prepared(inputs, chosen)[0]) == few and len(few) == 10
 
 
+def test_the_whole_reconciliation_stays_small_enough_to_compile(spark):
+    _, base, _ = prepared(inputs_of(spark))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    code = spark._jvm.PythonSQLUtils.explainString(to_ledger(reconcile_work(base))._jdf.queryExecution(), "codegen")
+    spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_fused_rules_stay_small_enough_to_compile(spark):
     ctx, _, _ = prepared(inputs_of(spark))
     spark.conf.set("spark.sql.adaptive.enabled", "false")  # shows the code without running it

@@ -64,6 +64,12 @@ def ends_any_ci(s: str, suffixes: list[str]) -> str:
     return ends_any(lower(s), [p.lower() for p in suffixes])
 
 
+def starts_or_ends_ci(s: str, prefixes: list[str], suffixes: list[str]) -> str:
+    """Begins with one of the prefixes or ends with one of the suffixes, in one test."""
+    begin, end = ([t.lower() for t in texts] for texts in (prefixes, suffixes))
+    return matches_whole(lower(s), rf"(?:\A{_one_of(begin)}|{_one_of(end)}\z)")
+
+
 def contains_ci(s: str, infix: str) -> str:
     return f"contains({lower(s)}, {sql_str(infix.lower())})"
 

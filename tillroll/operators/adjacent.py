@@ -37,6 +37,7 @@ from tillroll.functions.text import (
     squeeze,
     starts_any,
     starts_any_ci,
+    starts_or_ends_ci,
 )
 
 FULL = "full"
@@ -207,8 +208,7 @@ def _kroger_partial() -> str:
 
 def _weis_partial() -> str:
     return any_of([
-        starts_any_ci(NR, WEIS_PREFIXES),
-        ends_any_ci(NR, WEIS_SUFFIXES),
+        starts_or_ends_ci(NR, WEIS_PREFIXES, WEIS_SUFFIXES),
         f"{NR} = rsd",
         same_prefix("rsd", NR, 3),
     ])
@@ -220,8 +220,7 @@ def _walgreens_partial() -> str:
 
 def _meijer_partial() -> str:
     return any_of([
-        ends_any_ci(NR, MEIJER_SUFFIXES),
-        starts_any_ci(NR, MEIJER_PREFIXES),
+        starts_or_ends_ci(NR, MEIJER_PREFIXES, MEIJER_SUFFIXES),
         same_prefix(lower(NR), lower("rsd"), MEIJER_SHARED_PREFIX),
         f"startswith({squeeze(NR)}, '=')",
         matches_whole(NR, MEIJER_PERCENT_PATTERN),
@@ -237,7 +236,7 @@ def _frys_partial() -> str:
 
 
 def _tops_partial() -> str:
-    return any_of([starts_any_ci(NR, TOPS_PREFIXES), ends_any_ci(NR, TOPS_SUFFIXES)])
+    return starts_or_ends_ci(NR, TOPS_PREFIXES, TOPS_SUFFIXES)
 
 
 def _seven_eleven() -> str:
@@ -330,21 +329,29 @@ def chosen_condition_sql(rules: Sequence[Rule]) -> str:
     return f"{choose(kinds)} AND {choose(texts)}"
 
 
-def net_adjacent_coupons(work: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def with_rule_number(work: DataFrame, rules: Sequence[Rule], name: str) -> DataFrame:
+    """Add ``name``: the place in ``rules`` of the one that applies to a positioned line; NULL if none does."""
+    return work.withColumn(name, F.expr(f"CASE WHEN item_order IS NOT NULL THEN {rule_number_sql(rules)} END"))
+
+
+def net_adjacent_coupons(work: DataFrame, rules: Sequence[Rule], numbered: str | None = None) -> DataFrame:
     """Apply a group of rules whose scopes do not overlap, as one simultaneous update.
 
     ``work`` must carry the receipt facts and the next-line columns of
     :func:`tillroll.operators.context.with_next_line_context`. Each line is tested
     by the one rule of its receipt. The hit is computed first and every column is
     assigned from the values before the update, so the flag is never tested
-    against the new total.
+    against the new total. ``numbered`` names the column of :func:`with_rule_number`
+    where it was added before; it is dropped.
     """
-    hit = f"coalesce(_adj_rule IS NOT NULL AND {COUPON_FITS} AND {chosen_condition_sql(rules)}, false)" if rules else "false"
+    numbered_work = work.withColumnRenamed(numbered, "_adj_rule") if numbered else with_rule_number(work, rules, "_adj_rule")
+    # Spark leaves a projection with `exists` out of the stage that it fuses into one method. With a whole
+    # catalogue in it, that method would be too long for the JVM to compile, and every line be interpreted.
+    ruled = "exists(array(_adj_rule), r -> r IS NOT NULL)" if len(rules) > 1 else "_adj_rule IS NOT NULL"
+    hit = f"coalesce({COUPON_FITS} AND {ruled} AND {chosen_condition_sql(rules)}, false)" if rules else "false"
     label = sql_str(schemas.LINE_ITEM_ORDER)
-    return work.selectExpr(
-        "*", f"CASE WHEN item_order IS NOT NULL THEN {rule_number_sql(rules)} END AS _adj_rule"
-    ).selectExpr("*", f"{hit} AS _adj_hit").selectExpr(
-        *[c for c in work.columns if c not in ("gross_total", "is_promo_adj", "promo_adj_type")],
+    return numbered_work.selectExpr("*", f"{hit} AS _adj_hit").selectExpr(
+        *[c for c in work.columns if c not in ("gross_total", "is_promo_adj", "promo_adj_type", numbered)],
         "CASE WHEN _adj_hit THEN gross_total + next_ext ELSE gross_total END AS gross_total",
         "CASE WHEN _adj_rule IS NOT NULL THEN _adj_hit ELSE is_promo_adj END AS is_promo_adj",
         f"CASE WHEN _adj_hit THEN {label} WHEN _adj_rule IS NULL THEN promo_adj_type END AS promo_adj_type",

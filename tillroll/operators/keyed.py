@@ -16,6 +16,16 @@ from pyspark.sql import functions as F
 from tillroll.operators.ledger import BY_RECEIPT, SEGMENT_KEYS
 
 SPREAD = 64  # parts that a receipt's lines are dealt into where they are not staged by segment
+BUCKETS = 256  # of a segment's keys, so that a line is compared with few of them
+
+
+def by_segment(receipts: DataFrame, lines: DataFrame) -> DataFrame:
+    """``receipts``, one row per ``receipt_id``, once for each segment that ``lines`` may have of them.
+
+    Every receipt has a segment 0. Only large receipts have more, which lie in few row groups.
+    """
+    more = lines.filter("seg > 0").select(*SEGMENT_KEYS).distinct()
+    return receipts.withColumn("seg", F.lit(0).cast("long")).unionByName(receipts.join(more, "receipt_id"))
 
 
 def with_receipt_totals(work: DataFrame, sums: dict[str, Column], source: DataFrame | None = None) -> DataFrame:
@@ -28,14 +38,14 @@ def with_receipt_totals(work: DataFrame, sums: dict[str, Column], source: DataFr
     src = work if source is None else source
     partial = src.groupBy(*SEGMENT_KEYS).agg(*[F.sum(e).alias(n) for n, e in sums.items()])
     per_receipt = partial.groupBy("receipt_id").agg(*[F.sum(n).alias(n) for n in sums])
-    back = partial.select(*SEGMENT_KEYS).join(per_receipt, "receipt_id")
-    return work.join(back.hint(BY_RECEIPT), SEGMENT_KEYS, "left")
+    return work.join(by_segment(per_receipt, src).hint(BY_RECEIPT), SEGMENT_KEYS, "left")
 
 
 def join_receipts(lines: DataFrame, receipts: DataFrame) -> DataFrame:
     """Lines, with ``seg``, of the receipts in ``receipts``, with its columns; it has one row per ``receipt_id``."""
-    if "seg" not in lines.columns:
-        lines = lines.withColumn("seg", F.coalesce(F.pmod("item_order", F.lit(SPREAD)), F.lit(0)).cast("long"))
+    if "seg" in lines.columns:
+        return lines.join(by_segment(receipts, lines).hint(BY_RECEIPT), SEGMENT_KEYS)
+    lines = lines.withColumn("seg", F.coalesce(F.pmod("item_order", F.lit(SPREAD)), F.lit(0)).cast("long"))
     return lines.join(lines.select(*SEGMENT_KEYS).distinct().join(receipts, "receipt_id"), SEGMENT_KEYS)
 
 
@@ -49,19 +59,27 @@ def with_keyed_lookup(
 ) -> DataFrame:
     """Add ``prefix + v`` for each value: ``keyed``'s value for (receipt_id, the line's ``key``).
 
-    ``keyed`` has one row per ``(receipt_id, key)``. Each segment receives a
-    map of only the keys its own lines carry, so the map is bounded by the
-    segment size. Other receipts' lines don't leave their place. Lines whose key has no row get NULL. The segment keys are
+    ``keyed`` has one row per ``(receipt_id, key)``, each of a key that the receipt's lines carry.
+    A receipt's rows reach its lines as one map. Each segment of a large receipt receives only the keys
+    its own lines carry, so the map is bounded by the segment size. Keys are looked up by
+    bucket, as Spark compares every key of a map in turn. Other receipts' lines don't leave their
+    place. Lines whose key has no row get NULL. Large receipts' keys are
     read from ``source`` (default ``work``), a narrower plan of the same lines.
     """
-    src = work if source is None else source
-    of_receipts = join_receipts(src.filter(F.col(key).isNotNull()), keyed.select("receipt_id").distinct())
-    seg_keys = of_receipts.select(*SEGMENT_KEYS, key).distinct()
+    src, bucket = work if source is None else source, F.pmod(F.xxhash64(key), F.lit(BUCKETS))
+    large = F.broadcast(src.filter("seg > 0").select("receipt_id").distinct())  # a row for over LARGE_RECEIPT lines
+    theirs = src.filter(F.col(key).isNotNull()).join(large, "receipt_id", "left_semi").select(*SEGMENT_KEYS, key).distinct()
+    rows = keyed.select("receipt_id", key, *values)
+    whole = rows.join(large, "receipt_id", "left_anti").withColumn("seg", F.lit(0).cast("long"))
+    found = whole.unionByName(theirs.join(rows, ["receipt_id", key]))
+    entries = lambda k, v: F.map_from_entries(F.collect_list(F.struct(k, v)))
     maps = (
-        seg_keys.join(keyed.select("receipt_id", key, *values).hint(BY_RECEIPT), ["receipt_id", key])
+        found.filter(F.col(key).isNotNull())
+        .groupBy(*SEGMENT_KEYS, bucket.alias("_kl_bucket"))
+        .agg(entries(F.col(key), F.struct(*values)).alias("_kl_keys"))
         .groupBy(*SEGMENT_KEYS)
-        .agg(F.map_from_entries(F.collect_list(F.struct(F.col(key), F.struct(*values)))).alias("_kl_map"))
+        .agg(entries(F.col("_kl_bucket"), F.col("_kl_keys")).alias("_kl_map"))
     )
     joined = work.join(maps.hint(BY_RECEIPT), SEGMENT_KEYS, "left")
-    hit = F.try_element_at(F.col("_kl_map"), F.col(key))
+    hit = F.try_element_at(F.try_element_at(F.col("_kl_map"), bucket), F.col(key))
     return joined.withColumns({f"{prefix}{v}": hit.getField(v) for v in values}).drop("_kl_map")

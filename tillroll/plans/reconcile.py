@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.functions.text import sql_str
-from tillroll.operators.adjacent import FINAL_RULES, PUBLIX, Rule, net_adjacent_coupons, scope_sql
+from tillroll.operators.adjacent import FINAL_RULES, PUBLIX, Rule, net_adjacent_coupons, scope_sql, with_rule_number
 from tillroll.operators.context import with_next_line_context
 from tillroll.operators.description import apply_description_discounts
 from tillroll.operators.ledger import held_back, ledger_lines, receipt_facts, to_ledger
@@ -116,8 +116,10 @@ def reconcile_work(
         fill_defaults,
     ]
     if final_stage:
-        steps.append(lambda w: net_adjacent_coupons(w, list(final_rules)))
-    work = _snapshot(base, "_trace_0") if trace else base
+        steps.append(lambda w: net_adjacent_coupons(w, list(final_rules), numbered="_final_rule"))
+    # Each line's last rule is found before the lookahead sorts the lines: what follows it then stays short enough to compile.
+    work = with_rule_number(base, list(final_rules), "_final_rule") if final_stage else base
+    work = _snapshot(work, "_trace_0") if trace else work
     for i, step in enumerate(steps, start=1):
         work = step(work)
         if trace:
