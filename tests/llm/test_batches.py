@@ -1,6 +1,8 @@
 """Training samples: their size and what they are drawn from."""
 
-from tillroll.llm.batches import sample
+from tillroll.llm import batches
+from tillroll.llm.batches import held, sample
+from tillroll.llm.decontaminate import Phrases, _finder
 
 
 def test_samples_keep_their_size_whatever_repeats(spark):
@@ -11,3 +13,9 @@ def test_samples_keep_their_size_whatever_repeats(spark):
     assert None not in got and 300 < len(got) < 500
     assert 120 < got.count("copied") < 280 and got.count("one row") <= 1
     assert sample(docs, 5000).count() == 4001
+
+
+def test_a_search_drops_the_model_of_an_earlier_step():
+    held("model", object)
+    assert list(_finder(Phrases([]), 0, 1)(iter([]))) == []
+    assert not batches._held

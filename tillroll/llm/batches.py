@@ -25,15 +25,20 @@ def held(key: str, make: Callable[[], Any]) -> Any:
     and hands what the last one took back to the system.
     """
     if key not in _held:
-        _held.clear()
-        gc.collect()
-        trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
-        if trim:
-            trim(0)
+        let_go()
         _held[key] = make()
     return _held[key]
 
 
+def let_go() -> None:
+    """Drop what an earlier step left in this worker process, and hand its memory back to the system."""
+    _held.clear()
+    gc.collect()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+    if trim:
+        trim(0)
+
+
 def by_size(batches: Iterator[pa.RecordBatch], text: int, size: int = BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in slices whose column number ``text`` holds about ``size`` bytes, or one row."""
     for batch in batches:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.llm.batches import by_size
+from tillroll.llm.batches import by_size, let_go
 
 WINDOW = 10
 SAMPLE = 8  # every so many positions of a run keep their suffix position
@@ -208,6 +208,7 @@ def _finder(phrases: Phrases, text: int, into: int):
     """Searches batches that hold texts and earlier finds at these columns."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         for batch in by_size(batches, text):
             found = phrases.find(batch[text].to_pylist())
             for row in found:

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import by_size
+from tillroll.llm.batches import by_size, let_go
 from tillroll.llm.components import components
 from tillroll.sources.checkpoints import staged
 
@@ -55,6 +55,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text
     """``doc_id, fp`` of every row; fp holds the 64 bits as a signed long."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         for batch in by_size(batches, 1):
             found = np.array([fingerprint(t, shingle) for t in batch[1].to_pylist()], np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([batch[0], pa.array(found, pa.int64())], ["doc_id", "fp"])
