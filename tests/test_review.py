@@ -6,7 +6,7 @@ from dataclasses import replace
 from receipts import T0, line, make_inputs
 
 from tillroll.operators.adjacent import FINAL_RULES
-from tillroll.plans import repair, reports, review
+from tillroll.plans import jobs, repair, reports, review
 from tillroll.plans.reconcile import prepared, reconcile, reconcile_region, reconcile_work
 from tillroll.sources.checkpoints import staged
 from tillroll.sources.sinks import read_stored, write_ledger
@@ -135,3 +135,12 @@ def test_value_that_no_rule_covers(spark):
     lines = coupon_after_item(1) + coupon_after_item(2, 2) + coupon_after_item(3) + [line(4, 1, "A", 1, 1.0), line(4, 2, "OFF", 1, -2.0, "Coupon")]
     inputs = make_inputs(spark, lines, [(1, "corner", "PAPER"), (2, "corner", "PAPER"), (3, "costco", "PAPER")], [(r, "PAPER", DAY, None) for r in (1, 2, 3)])
     assert rows(reports.value_without_rule(prepared(inputs)[1])) == [("corner", "PAPER", None, 2, 1, 9.0)]
+
+
+def test_a_ledger_is_computed_once_to_be_stored(spark, tmp_path, monkeypatch):
+    stored = []
+    monkeypatch.setattr(jobs, "write_ledger", lambda ledger, path: stored.append(ledger) or write_ledger(ledger, path))
+    inputs = make_inputs(spark, coupon_after_item(1), [(1, "costco", "PAPER")], [(1, "PAPER", DAY, None)])
+    assert jobs.ledger_sorted_layout(spark, write_region(tmp_path, inputs)).count() == 2
+    # Rows are read twice to be dealt out by range, so the reconciliation must lie behind them.
+    assert "Window" not in stored[0]._jdf.queryExecution().toString()

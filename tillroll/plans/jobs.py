@@ -25,7 +25,7 @@ from tillroll.operators.adjacent import (
 )
 from tillroll.operators.ledger import different_lines, ledger_lines, to_ledger
 from tillroll.plans.reconcile import adjustment_trace, prepared, receipts_where, reconcile
-from tillroll.sources.checkpoints import fresh_folder
+from tillroll.sources.checkpoints import fresh_folder, staged
 from tillroll.sources.inputs import read_inputs, read_table
 from tillroll.sources.sinks import length_violations, read_stored, write_ledger
 
@@ -348,5 +348,5 @@ def check_ledger_limits(spark: SparkSession, region: str) -> DataFrame:
 def ledger_sorted_layout(spark: SparkSession, region: str) -> DataFrame:
     """The final ledger, stored for data skipping and read back."""
     path = fresh_folder(spark, "ledger")
-    write_ledger(reconcile_receipts(spark, region), path)
+    write_ledger(staged(reconcile_receipts(spark, region), "ledger"), path)
     return read_stored(spark, path)
