@@ -144,3 +144,11 @@ def test_a_ledger_is_computed_once_to_be_stored(spark, tmp_path, monkeypatch):
     assert jobs.ledger_sorted_layout(spark, write_region(tmp_path, inputs)).count() == 2
     # Rows are read twice to be dealt out by range, so the reconciliation must lie behind them.
     assert "Window" not in stored[0]._jdf.queryExecution().toString()
+
+
+def test_compared_ledgers_hold_only_what_is_compared(spark, tmp_path, monkeypatch):
+    kept = []
+    monkeypatch.setattr(review, "staged", lambda df, name: kept.append(set(df.columns)) or staged(df, name))
+    inputs = make_inputs(spark, coupon_after_item(1), [(1, "costco", "PAPER")], [(1, "PAPER", DAY, None)])
+    assert rows(review.ledger_diff(spark, write_region(tmp_path, inputs))) == [(1, 1, "costco", 20.0, 17.0, None, "LINE_ITEM_ORDER")]
+    assert len(kept) == 2 and not any({"sold_by", "gtin", "rsd"} & columns for columns in kept)
