@@ -152,3 +152,11 @@ def test_compared_ledgers_hold_only_what_is_compared(spark, tmp_path, monkeypatc
     inputs = make_inputs(spark, coupon_after_item(1), [(1, "costco", "PAPER")], [(1, "PAPER", DAY, None)])
     assert rows(review.ledger_diff(spark, write_region(tmp_path, inputs))) == [(1, 1, "costco", 20.0, 17.0, None, "LINE_ITEM_ORDER")]
     assert len(kept) == 2 and not any({"sold_by", "gtin", "rsd"} & columns for columns in kept)
+
+
+def test_a_catalogue_is_tried_on_what_its_rules_read(spark, tmp_path, monkeypatch):
+    kept = []
+    monkeypatch.setattr(review, "staged", lambda df, name: kept.append(set(df.columns)) or staged(df, name))
+    inputs = make_inputs(spark, coupon_after_item(1), [(1, "kroger", "PAPER")], [(1, "PAPER", DAY, "full_complete")])
+    assert rows(review.rule_catalogue_whatif(spark, write_region(tmp_path, inputs))) == [("kroger", 1, 1, 1, 20.0, 17.0)]
+    assert len(kept) == 1 and not {"sold_by", "gtin", "next2_rsd"} & kept[0]
