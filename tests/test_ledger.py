@@ -3,6 +3,7 @@ import datetime as dt
 from receipts import by_key, line, make_inputs
 
 from tillroll.operators.context import with_next_line_context
+from tillroll.operators.description import apply_description_discounts
 from tillroll.operators.ledger import ledger_lines, to_ledger
 from tillroll.plans.reconcile import prepared, reconcile
 
@@ -55,6 +56,18 @@ def test_lookahead_crosses_segments_and_puts_null_last(spark):
     assert r[(8, 4)] == (None, None, None)
 
 
+def test_large_receipts_are_told_by_their_segments_and_find_their_discounts(spark):
+    rows = [line(7, i, "MILK", 1, 3.0) for i in range(4)] + [line(7, 4, "MILK", 1, -2.0, "Coupon", raw_banner="food_lion")]
+    rows += [line(8, 1, "EGGS", 1, 4.0), line(8, 2, "EGGS", 1, -1.0, "Coupon", raw_banner="food_lion")]
+    work, _ = _load(make_inputs(spark, rows, []), 2)
+    found = apply_description_discounts(work).select("receipt_id", "item_order", "seg", "gross_total").collect()
+    assert len(found) == 7
+    assert {r.seg for r in found if r.receipt_id == 8} == {0}
+    assert min(r.seg for r in found if r.receipt_id == 7) == 1 and len({r.seg for r in found if r.receipt_id == 7}) > 1
+    totals = {(r.receipt_id, r.item_order): r.gross_total for r in found}
+    assert totals == {(7, 0): 2.5, (7, 1): 2.5, (7, 2): 2.5, (7, 3): 2.5, (7, 4): -2.0, (8, 1): 3.0, (8, 2): -1.0}
+
+
 def test_reconcile_keeps_rows_and_fixed_columns(spark):
     rows = [line(1, 1, "MILK", 2, 1.5), line(1, 2, "SC MILK", 2, -0.5, "Coupon"), line(2, 1, "X", 1, 1.0)]
     inputs = make_inputs(spark, rows, [(1, "costco", "PAPER"), (2, "nowhere", "PAPER")],
